@@ -23,12 +23,24 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err) \
+                and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """A batch-partitioned stored table with its batch column, or None if never written."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err) \
+                and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return None
+
+
 def _observed(df: DataFrame, max_columns: Sequence[str]) -> tuple[DataFrame, Observation]:
     obs = Observation()
     metrics = [F.count(F.lit(1)).alias("rows")]
