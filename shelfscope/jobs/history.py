@@ -113,3 +113,88 @@ def history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         step = inc.where(F.col("_day") == F.lit(day)).drop("_day")
         current = history.fold_history(current, step).drop(history.INSERTED).checkpoint()
     return current.select(*schemas.PRODUCT_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_S = "WITH " + captures.SILVER_CTE
+
+HASH_SQL = ("md5(coalesce(product_title, '') || '||' || coalesce(product_url, '') || '||' || "
+            "coalesce(product_photo, '') || '||' || coalesce(CAST(has_variations AS VARCHAR), ''))")
+
+
+def _marks_cte(stage: str) -> str:
+    return f""",
+_mark AS (SELECT max(logged_at) AS t, max(mark_date) AS d FROM load_ledger
+          WHERE stage = '{stage}' AND status = 'success'),
+increment AS (SELECT s.* FROM silver s, _mark m
+              WHERE s.run_timestamp IS NOT NULL AND s.date IS NOT NULL
+                AND (m.t IS NULL OR (s.run_timestamp > m.t AND (m.d IS NULL OR s.date >= m.d))))"""
+
+
+def _observations_cte(source: str) -> str:
+    return f""",
+_h AS (SELECT asin, run_timestamp, {HASH_SQL} AS hash_value, product_title, product_url,
+              product_photo, has_variations FROM {source} WHERE run_timestamp IS NOT NULL),
+obs AS (SELECT * EXCLUDE (_r) FROM (SELECT *, row_number() OVER (PARTITION BY asin, run_timestamp
+          ORDER BY hash_value, product_title NULLS FIRST, product_url NULLS FIRST,
+                   product_photo NULLS FIRST, has_variations NULLS FIRST) AS _r FROM _h) WHERE _r = 1)"""
+
+
+_COLLAPSE = _S + _observations_cte("silver") + """,
+_c AS (SELECT *, lag(hash_value) OVER (PARTITION BY asin ORDER BY run_timestamp) AS _prev FROM obs),
+changes AS (SELECT * EXCLUDE (_prev) FROM _c WHERE _prev IS NULL OR _prev <> hash_value)"""
+
+COLLAPSE_UNCHANGED_SQL = _COLLAPSE + """
+SELECT asin, run_timestamp, hash_value, product_title, product_url, product_photo, has_variations FROM changes"""
+
+VALIDITY_INTERVALS_SQL = _COLLAPSE + """
+SELECT asin, run_timestamp AS valid_from,
+       lead(run_timestamp) OVER (PARTITION BY asin ORDER BY run_timestamp) AS valid_upto,
+       lead(run_timestamp) OVER (PARTITION BY asin ORDER BY run_timestamp) IS NULL AS is_current, hash_value
+FROM changes"""
+
+CURRENT_VERSIONS_SQL = "SELECT * FROM product_versions WHERE is_current"
+
+DUPLICATE_CURRENT_CHECK_SQL = """
+SELECT asin, count(*) AS current_rows FROM product_versions WHERE is_current GROUP BY 1 HAVING count(*) > 1"""
+
+HISTORY_CONSISTENCY_CHECK_SQL = """
+WITH _v AS (SELECT * FROM product_versions),
+_o AS (SELECT a.asin, count(*) AS overlaps FROM _v a JOIN _v b
+         ON a.asin = b.asin AND a.product_key < b.product_key
+        AND a.valid_from < coalesce(b.valid_upto, TIMESTAMP '9999-12-31')
+        AND b.valid_from < coalesce(a.valid_upto, TIMESTAMP '9999-12-31')
+        AND coalesce(a.valid_upto, TIMESTAMP '9999-12-31') > a.valid_from
+        AND coalesce(b.valid_upto, TIMESTAMP '9999-12-31') > b.valid_from
+       GROUP BY 1),
+_g AS (SELECT a.asin, count(*) AS gaps FROM _v a WHERE a.valid_upto IS NOT NULL AND NOT EXISTS (
+         SELECT 1 FROM _v b WHERE b.asin = a.asin AND b.valid_from = a.valid_upto) GROUP BY 1),
+_r AS (SELECT v.asin, count(*) AS versions, count(*) FILTER (WHERE v.is_current) AS current_rows
+       FROM _v v GROUP BY 1)
+SELECT r.asin, r.versions, r.current_rows, coalesce(o.overlaps, 0) AS overlaps, coalesce(g.gaps, 0) AS gaps
+FROM _r r LEFT JOIN _o o ON o.asin = r.asin LEFT JOIN _g g ON g.asin = r.asin
+WHERE r.current_rows <> 1 OR coalesce(o.overlaps, 0) > 0 OR coalesce(g.gaps, 0) > 0"""
+
+TOUCHED_VERSIONS_SQL = _S + _marks_cte("dim_product") + """
+SELECT * FROM product_versions WHERE is_current AND asin IN (SELECT asin FROM increment)"""
+
+CLASSIFY_CHANGES_SQL = _S + _marks_cte("dim_product") + _observations_cte("increment") + """
+SELECT o.asin, o.run_timestamp, o.hash_value,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM product_versions v WHERE v.is_current AND v.asin = o.asin) THEN 'new'
+            WHEN EXISTS (SELECT 1 FROM product_versions v WHERE v.is_current AND v.asin = o.asin
+                         AND v.hash_value = o.hash_value) THEN 'unchanged'
+            ELSE 'changed' END AS change_type
+FROM obs o"""
+
+SCD2_EXPIRE_SQL = _S + _marks_cte("dim_product") + _observations_cte("increment") + """,
+_first AS (SELECT v.product_key, min(o.run_timestamp) AS closed_at FROM product_versions v
+           JOIN obs o ON o.asin = v.asin AND o.run_timestamp > v.valid_from AND o.hash_value <> v.hash_value
+           WHERE v.is_current GROUP BY 1)
+SELECT v.product_key, v.asin, v.product_title, v.product_url, v.product_photo, v.has_variations,
+       v.valid_from, f.closed_at AS valid_upto, false AS is_current, v.hash_value
+FROM product_versions v JOIN _first f ON f.product_key = v.product_key WHERE v.is_current"""
+
+POINT_IN_TIME_JOIN_SQL = _S + """
+SELECT s.asin, s.search_term, s.run_timestamp, v.product_key FROM silver s
+LEFT JOIN product_versions v ON s.asin = v.asin AND v.valid_from <= s.run_timestamp
+      AND (v.valid_upto IS NULL OR s.run_timestamp < v.valid_upto)"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from shelfscope.jobs import captures, common
 from shelfscope.operators import dimensions, facts, metrics
 from shelfscope.plans import ledger as L
 from shelfscope.plans.audit import audited_write
-from shelfscope.sources import tables
+from shelfscope.sources import catalog, tables, warehouse
 
 
 # -- marks and increments -----------------------------------------------------
@@ -205,3 +206,109 @@ def incremental_aggregate_refresh(spark: SparkSession, tables_dir: str) -> DataF
     metrics.refresh_touched_dates(dep.spark, first, first, target)
     metrics.refresh_touched_dates(dep.spark, second, rows, target)
     return spark.read.parquet(target).select(*metrics.KEYWORD_DAILY_COLUMNS)
+
+
+# -- scheduled silver loads and storage ----------------------------------------
+
+def silver_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows of the runs after the ledger mark, appended and logged."""
+    return common.deployment(spark, tables_dir, "silver-load").load_silver()
+
+
+def restart_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver load that stopped after writing its data, then restarted unchanged.
+
+    The interrupted attempt wrote its batch but no ledger row, so the retry
+    starts from the same mark, names the same batch and replaces that batch's
+    output instead of adding to it.
+    """
+    dep = common.deployment(spark, tables_dir, "silver-restart")
+    mark, name, batch = dep.silver_batch()
+    dep.write_silver(name, batch)
+    dep.load_silver()
+    return L.after_mark(dep.silver(), mark, day_column=None)
+
+
+def evolving_append(spark: SparkSession, tables_dir: str,
+                    split_day: dt.date = dt.date(2026, 2, 15)) -> DataFrame:
+    """Two appends to one date-partitioned store, the later one adding two columns."""
+    dep = common.deployment(spark, tables_dir, "evolving")
+    silver = captures.silver_rows(spark, tables_dir)
+    early = F.col("date") < F.lit(split_day)
+    first = silver.where(early).drop("sales_volume_numeric", "rank_by_keyword")
+    second = silver.where(~early | F.col("date").isNull())
+    path = dep.path("silver_products")
+    tables.append_observed(first, path, partition_by=["date"])
+    tables.append_observed(second, path, partition_by=["date"])
+    merged = spark.read.option("mergeSchema", "true").parquet(path)
+    return merged.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SILVER.fields])
+
+
+def declare_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare the namespaces and typed tables, load the ledgers, declare again; list columns."""
+    dep = common.deployment(spark, tables_dir, "declare")
+    names = catalog.Namespaces.unique(dep.root)
+    catalog.declare(spark, names)
+    ledger_rows = common.ledger(spark, tables_dir)
+    catalog.load_ledgers(spark, names, ledger_rows)
+    catalog.declare(spark, names)
+    return catalog.describe(spark, names)
+
+
+def warehouse_load(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Load the exported reporting batch into a warehouse table over JDBC and read it back.
+
+    Without a URL the warehouse is an in-memory Derby database living in the
+    job's own process.
+    """
+    dep, rows, batch = _through_reporting(spark, tables_dir, "warehouse")
+    folder, _ = dep.export_reporting(rows, batch)
+    exported = spark.read.schema(schemas.REPORTING).parquet(folder)
+    url = url or warehouse.in_process_url(os.path.basename(dep.root))
+    warehouse.load(exported, url, "product_visibility_daily")
+    return warehouse.read(spark, url, "product_visibility_daily", schemas.REPORTING)
+
+
+# Reference SQL (DuckDB) stating what some of the jobs above return.
+HIGH_WATER_MARK_SQL = """
+SELECT stage, max(logged_at) FILTER (WHERE status = 'success') AS mark_ts,
+       max(mark_date) FILTER (WHERE status = 'success') AS mark_date
+FROM load_ledger GROUP BY 1"""
+
+TABLE_INCREMENT_SQL = "WITH " + captures.SILVER_CTE + """,
+_mark AS (SELECT max(logged_at) AS t, max(mark_date) AS d FROM load_ledger
+          WHERE stage = 'fact_product_snapshot' AND status = 'success')
+SELECT s.* FROM silver s, _mark m
+WHERE m.t IS NULL OR (s.run_timestamp > m.t AND (m.d IS NULL OR s.date >= m.d))"""
+
+BRONZE_INCREMENT_SQL = "WITH " + captures.SOURCE_UNION_CTE + f""",
+_mark AS (SELECT max(logged_at) AS t FROM load_ledger WHERE stage = 'silver_products' AND status = 'success'),
+_p AS (SELECT *, {captures._sql_run('run')} AS run_timestamp FROM source_union)
+SELECT _p.* FROM _p, _mark m WHERE m.t IS NULL OR _p.run_timestamp > m.t"""
+
+NEW_SEARCH_TERMS_SQL = "WITH " + captures.SILVER_CTE + """
+SELECT DISTINCT search_term FROM silver WHERE search_term IS NOT NULL
+  AND search_term NOT IN (SELECT search_term FROM known_terms WHERE search_term IS NOT NULL)"""
+
+SILVER_INCREMENTAL_LOAD_SQL = "WITH " + captures.SILVER_CTE + """,
+_mark AS (SELECT max(logged_at) AS t FROM load_ledger WHERE stage = 'silver_products' AND status = 'success')
+SELECT s.* FROM silver s, _mark m WHERE s.run_timestamp IS NOT NULL AND (m.t IS NULL OR s.run_timestamp > m.t)"""
+
+DATE_DIMENSION_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, CAST(d AS DATE) AS date,
+       CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, strftime(d, '%b') AS month_name,
+       CAST(weekofyear(d) AS INTEGER) AS week, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+       CAST(day(d) AS INTEGER) AS day, CAST(dayofyear(d) AS INTEGER) AS day_of_year,
+       strftime(d, '%a') AS day_of_week, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week_num,
+       dayofweek(d) IN (0, 6) AS is_weekend, day(d) = 1 AS is_month_start,
+       CAST(d AS DATE) = last_day(CAST(d AS DATE)) AS is_month_end,
+       day(d) = 1 AND month(d) IN (1, 4, 7, 10) AS is_quarter_start,
+       CAST(d AS DATE) = last_day(CAST(d AS DATE)) AND month(d) IN (3, 6, 9, 12) AS is_quarter_end
+FROM (SELECT unnest(generate_series(DATE '2026-01-01', DATE '2026-12-31', INTERVAL 1 DAY)) AS d)"""
+
+EVOLVING_APPEND_SQL = "WITH " + captures.SILVER_CTE + """
+SELECT * REPLACE (
+  CASE WHEN date < DATE '2026-02-15' THEN NULL ELSE sales_volume_numeric END AS sales_volume_numeric,
+  CASE WHEN date < DATE '2026-02-15' THEN NULL ELSE rank_by_keyword END AS rank_by_keyword)
+FROM silver"""

@@ -107,8 +107,10 @@ def top_products_per_keyword(silver: DataFrame, k: int = 10) -> DataFrame:
     scores = rows.groupBy("search_term", "asin").agg(
         F.avg(F.lit(1.0) / F.col("rank_by_keyword")).alias("visibility_score"),
         F.count(F.lit(1)).alias("listings"))
+    # Scores equal as fractions may differ in the last bit depending on the
+    # order of summation, so ties are judged on the score rounded to 12 places.
     w = Window.partitionBy("search_term").orderBy(
-        F.col("visibility_score").desc(), F.col("listings").desc(), F.col("asin").asc())
+        F.round("visibility_score", 12).desc(), F.col("listings").desc(), F.col("asin").asc())
     return (scores.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
             .select("search_term", "position", "asin", "visibility_score", "listings"))
 

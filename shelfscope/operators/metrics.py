@@ -100,3 +100,13 @@ def refresh_touched_dates(spark, batch: DataFrame, all_rows: DataFrame, path: st
     report = keyword_visibility_daily(rows)
     (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
+
+
+KEYWORD_DAILY_SCHEMA = (
+    "date date, search_term string, total_products bigint, avg_price_usd double, "
+    "min_price_usd double, max_price_usd double, avg_original_price_usd double, "
+    "avg_discount_pct double, avg_rating double, avg_num_ratings double, avg_sales_volume double, "
+    "best_seller_products bigint, amazon_choice_products bigint, prime_products bigint, "
+    "climate_pledge_products bigint, pct_best_seller double, pct_amazon_choice double, "
+    "pct_prime double, pct_climate_pledge double, page_1_products bigint, pct_page_1 double, "
+    "top_10_products bigint, pct_top_10 double")

@@ -113,18 +113,27 @@ class Deployment:
         return dimensions.badge_dimension(self.spark)
 
     # -- stages ----------------------------------------------------------------
-    def load_silver(self) -> DataFrame:
-        """Silver rows of every run after the silver mark, appended as one batch."""
+    def silver_batch(self) -> tuple[L.Mark, str, DataFrame]:
+        """The silver rows of every run after the silver mark, and the batch's name.
+
+        Whole runs pass the mark together, so deduplication and ranking, which
+        group by run, see every capture complete.
+        """
         mark = self.ledger.mark(settings.STAGE_SILVER)
         raw = reshape.union_sources(reshape.flatten_api_pages(self.sources.pages),
                                     self.sources.csv_rows)
         typed = cleaning.listing_defaults(raw).where(F.col("run_timestamp").isNotNull())
         new = L.after_mark(typed, mark, day_column=None)
-        batch = listings.silver_from_clean(new)
-        name = batch_name(mark)
-        audited_write(self.ledger, settings.STAGE_SILVER, lambda: self._write_batch(
-            "silver_products", batch, name, partition_by=["date"],
-            max_columns=["run_timestamp", "date"]), mark)
+        return mark, batch_name(mark), listings.silver_from_clean(new)
+
+    def write_silver(self, name: str, batch: DataFrame) -> dict:
+        return self._write_batch("silver_products", batch, name, partition_by=["date"],
+                                 max_columns=["run_timestamp", "date"])
+
+    def load_silver(self) -> DataFrame:
+        """Append the silver batch after the mark and log it; returns the rows appended."""
+        mark, name, batch = self.silver_batch()
+        audited_write(self.ledger, settings.STAGE_SILVER, lambda: self.write_silver(name, batch), mark)
         return self._batch_rows("silver_products", schemas.SILVER, name)
 
     def _batch_rows(self, table: str, schema, name: str) -> DataFrame:
