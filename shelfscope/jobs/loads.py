@@ -312,3 +312,45 @@ SELECT * REPLACE (
   CASE WHEN date < DATE '2026-02-15' THEN NULL ELSE sales_volume_numeric END AS sales_volume_numeric,
   CASE WHEN date < DATE '2026-02-15' THEN NULL ELSE rank_by_keyword END AS rank_by_keyword)
 FROM silver"""
+
+# Daily aggregates restated over a view named product_visibility_daily.
+_PCT = "CAST((20000 * {n} + total_products) // (2 * total_products) AS DOUBLE) / 100"
+
+KEYWORD_DAILY_OVER_REPORTING_SQL = """
+SELECT date, search_term, total_products, avg_price_usd, min_price_usd, max_price_usd,
+  avg_original_price_usd, avg_discount_pct, avg_rating, avg_num_ratings, avg_sales_volume,
+  best_seller_products, amazon_choice_products, prime_products, climate_pledge_products,
+  """ + _PCT.format(n="best_seller_products") + """ AS pct_best_seller,
+  """ + _PCT.format(n="amazon_choice_products") + """ AS pct_amazon_choice,
+  """ + _PCT.format(n="prime_products") + """ AS pct_prime,
+  """ + _PCT.format(n="climate_pledge_products") + """ AS pct_climate_pledge,
+  page_1_products, """ + _PCT.format(n="page_1_products") + """ AS pct_page_1,
+  top_10_products, """ + _PCT.format(n="top_10_products") + """ AS pct_top_10
+FROM (SELECT date, search_term, count(*) AS total_products,
+        avg(product_price_usd) AS avg_price_usd, min(product_price_usd) AS min_price_usd,
+        max(product_price_usd) AS max_price_usd, avg(product_original_price_usd) AS avg_original_price_usd,
+        avg(discount_pct) AS avg_discount_pct, avg(product_star_rating) AS avg_rating,
+        avg(product_num_ratings) AS avg_num_ratings, avg(sales_volume_numeric) AS avg_sales_volume,
+        count(*) FILTER (WHERE is_best_seller) AS best_seller_products,
+        count(*) FILTER (WHERE is_amazon_choice) AS amazon_choice_products,
+        count(*) FILTER (WHERE is_prime) AS prime_products,
+        count(*) FILTER (WHERE climate_pledge) AS climate_pledge_products,
+        count(*) FILTER (WHERE page = 1) AS page_1_products,
+        count(*) FILTER (WHERE rank_by_keyword <= 10) AS top_10_products
+      FROM product_visibility_daily GROUP BY 1, 2)"""
+
+BADGE_DAILY_OVER_REPORTING_SQL = """
+SELECT date, is_best_seller, is_amazon_choice, is_prime, climate_pledge, total_products,
+  avg_rank, best_rank, worst_rank, avg_page, avg_page_position,
+  page_1_products, """ + _PCT.format(n="page_1_products") + """ AS pct_page_1,
+  top_10_products, """ + _PCT.format(n="top_10_products") + """ AS pct_top_10,
+  avg_price_usd, avg_discount_pct, avg_rating, avg_num_ratings, avg_sales_volume, visibility_score
+FROM (SELECT date, is_best_seller, is_amazon_choice, is_prime, climate_pledge, count(*) AS total_products,
+        avg(rank_by_keyword) AS avg_rank, min(rank_by_keyword) AS best_rank, max(rank_by_keyword) AS worst_rank,
+        avg(page) AS avg_page, avg(page_position) AS avg_page_position,
+        count(*) FILTER (WHERE page = 1) AS page_1_products,
+        count(*) FILTER (WHERE rank_by_keyword <= 10) AS top_10_products,
+        avg(product_price_usd) AS avg_price_usd, avg(discount_pct) AS avg_discount_pct,
+        avg(product_star_rating) AS avg_rating, avg(product_num_ratings) AS avg_num_ratings,
+        avg(sales_volume_numeric) AS avg_sales_volume, avg(1.0::DOUBLE / rank_by_keyword) AS visibility_score
+      FROM product_visibility_daily GROUP BY 1, 2, 3, 4, 5)"""
