@@ -75,12 +75,17 @@ def snapshot_fact(rows: DataFrame, products: DataFrame, terms: DataFrame,
 
 def star_join(fact: DataFrame, products: DataFrame, terms: DataFrame, dates: DataFrame,
               badges: DataFrame) -> DataFrame:
-    """Fact rows whose product, term, date and badge keys all resolve; each row once."""
+    """Fact rows whose product, term, date and badge keys all resolve; each row once.
+
+    The calendar (one row per day of its span) and the badge combinations
+    (sixteen rows) are small by construction and are broadcast; products and
+    terms grow with the data and are left to the planner.
+    """
     resolved = (fact
                 .join(products.select("product_key").distinct(), "product_key", "left_semi")
                 .join(terms.select("search_key").distinct(), "search_key", "left_semi")
-                .join(bounded_broadcast(dates.select("date_key")), "date_key", "left_semi")
-                .join(bounded_broadcast(badges.select("badge_key")), "badge_key", "left_semi"))
+                .join(F.broadcast(dates.select("date_key")), "date_key", "left_semi")
+                .join(F.broadcast(badges.select("badge_key")), "badge_key", "left_semi"))
     return resolved.select(*FACT_COLUMNS)
 
 
@@ -96,6 +101,6 @@ def reporting_rows(star: DataFrame, products: DataFrame, terms: DataFrame, dates
     wide = (star
             .join(term_names, "search_key", "inner")
             .join(titles, "product_key", "inner")
-            .join(bounded_broadcast(badge_cols), "badge_key", "inner")
-            .join(bounded_broadcast(calendar), "date_key", "inner"))
+            .join(F.broadcast(badge_cols), "badge_key", "inner")
+            .join(F.broadcast(calendar), "date_key", "inner"))
     return wide.select(*REPORTING_COLUMNS)

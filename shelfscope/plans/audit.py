@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,7 @@ class Ledger:
     path: str
     earlier: DataFrame | None = None
     written: bool = False
+    _marks: dict = field(default_factory=dict)
 
     def rows(self) -> DataFrame:
         if not self.written:
@@ -37,11 +38,15 @@ class Ledger:
         return own if self.earlier is None else self.earlier.unionByName(own)
 
     def mark(self, stage: str) -> L.Mark:
-        return L.stage_mark(self.rows(), stage)
+        """The stage's mark, read once per ledger change."""
+        if stage not in self._marks:
+            self._marks[stage] = L.stage_mark(self.rows(), stage)
+        return self._marks[stage]
 
     def append(self, entry: DataFrame) -> None:
         entry.coalesce(1).write.mode("append").parquet(self.path)
         self.written = True
+        self._marks.clear()
 
     def appended(self) -> DataFrame:
         if not self.written:

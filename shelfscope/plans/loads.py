@@ -53,6 +53,7 @@ class Deployment:
     fresh: bool = False
     ledger: Ledger = field(init=False)
     written: set = field(default_factory=set)
+    latest: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.ledger = Ledger(self.spark, self.path("ledger"), self.sources.load_ledger)
@@ -70,6 +71,7 @@ class Deployment:
     def _write_batch(self, name: str, df: DataFrame, batch: str, **kw) -> dict:
         stats = tables.write_batch(df, self.path(name), batch, **kw)
         self.written.add(name)
+        self.latest[name] = batch
         return stats
 
     def path(self, name: str) -> str:
@@ -93,7 +95,7 @@ class Deployment:
         snapshots = self._batches("dim_product")
         if snapshots is None:
             return self.sources.product_versions.select(*schemas.PRODUCT_COLUMNS)
-        latest = snapshots.agg(F.max(tables.BATCH_COLUMN)).first()[0]
+        latest = self.latest.get("dim_product") or snapshots.agg(F.max(tables.BATCH_COLUMN)).first()[0]
         return (snapshots.where(F.col(tables.BATCH_COLUMN) == F.lit(latest))
                 .select(*[F.col(f.name).cast(f.dataType) for f in schemas.PRODUCT_VERSIONS.fields]))
 

@@ -89,7 +89,7 @@ def describe(spark: SparkSession, names: Namespaces) -> DataFrame:
     out = []
     for layer, table, schema, parts in table_declarations():
         ns = _namespace(names, layer)
-        stored = {c.name: c for c in spark.catalog.listColumns(table, ns)}
+        stored = {c.name: c for c in spark.catalog.listColumns(f"`{ns}`.`{table}`")}
         for i, f in enumerate(schema.fields, start=1):
             if f.name not in stored:
                 raise ValueError(f"{ns}.{table} lacks column {f.name}")

@@ -41,6 +41,17 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rebalance rows by the output partition columns before a partitioned write.
+
+    Without it every task writes one file per partition value it holds, so a
+    table partitioned by day gets tasks x days small files.  The rebalance
+    hint lets adaptive execution split oversized days and merge small ones,
+    giving evenly sized files without skewed tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _observed(df: DataFrame, max_columns: Sequence[str]) -> tuple[DataFrame, Observation]:
     obs = Observation()
     metrics = [F.count(F.lit(1)).alias("rows")]
@@ -51,7 +62,7 @@ def _observed(df: DataFrame, max_columns: Sequence[str]) -> tuple[DataFrame, Obs
 def append_observed(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                     max_columns: Sequence[str] = ()) -> dict:
     """Append rows and return their count and maxima, measured by the write itself."""
-    observed, obs = _observed(df, max_columns)
+    observed, obs = _observed(balanced(df, partition_by), max_columns)
     writer = observed.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -68,7 +79,7 @@ def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[
     neither duplicates rows nor touches other batches.
     """
     batch = df.withColumn(BATCH_COLUMN, F.lit(batch_id))
-    observed, obs = _observed(batch, max_columns)
+    observed, obs = _observed(balanced(batch, list(partition_by)), max_columns)
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, BATCH_COLUMN).parquet(path))
     return dict(obs.get)
@@ -76,7 +87,7 @@ def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[
 
 def replace_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table's rows (and files) with the given rows."""
-    writer = df.write.mode("overwrite")
+    writer = balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -84,7 +95,7 @@ def replace_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in the rows; other partitions stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
