@@ -58,8 +58,11 @@ def audited_write(ledger: Ledger, stage: str, write: Callable[[], dict],
                   previous: L.Mark) -> DataFrame:
     """Run ``write`` (returning rows written and maxima) and log the attempt.
 
-    Returns the appended ledger row.  On error the ``failed`` row is logged
-    and the error re-raised, so no mark moves.
+    ``write`` returns ``rows`` (rows written) and ``max_run_timestamp`` (the
+    latest run it processed, None when it processed nothing); the mark moves
+    only when something was processed.  Returns the appended ledger row.
+    On error the ``failed`` row is logged and the error re-raised, so no
+    mark moves.
     """
     spark = ledger.spark
     try:
@@ -70,14 +73,14 @@ def audited_write(ledger: Ledger, stage: str, write: Callable[[], dict],
         log.exception("load stage %s failed", stage)
         raise
     rows = int(stats.get("rows") or 0)
-    if rows == 0:
+    logged_at = stats.get("max_run_timestamp")
+    if logged_at is None:
+        # Nothing was processed: keep the previous mark.
         logged_at, mark_date = previous.ts, previous.day
+    elif stage == settings.STAGE_SILVER:
+        mark_date = stats.get("max_date")
     else:
-        logged_at = stats.get("max_run_timestamp")
-        if stage == settings.STAGE_SILVER:
-            mark_date = stats.get("max_date")
-        else:
-            mark_date = logged_at.date() if logged_at is not None else None
+        mark_date = logged_at.date()
     entry = L.ledger_entry(spark, stage, settings.STATUS_SUCCESS, logged_at, mark_date, rows)
     ledger.append(entry)
     return entry
