@@ -156,3 +156,45 @@ FROM silver GROUP BY 1"""
 USD_CONVERSION_SQL = _S + USD_CTE + """
 SELECT asin, search_term, run_timestamp, actual_currency, product_price_usd,
        product_original_price_usd, min_offer_price_usd FROM usd"""
+
+
+def ad_slot_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run day, term and source: share of result slots without a product id."""
+    return analytics.ad_slot_share_daily(captures.source_rows(spark, tables_dir))
+
+
+def price_rank_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term and run day: correlation of dollar price with rank across all pages."""
+    return analytics.price_rank_correlation(_converted(spark, tables_dir))
+
+
+def keyword_rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term, product and run day: best rank and its change since the previous day."""
+    return analytics.keyword_rank_movers(_silver(spark, tables_dir))
+
+
+AD_SLOT_SHARE_DAILY_SQL = "WITH " + captures.SOURCE_UNION_CTE + f""",
+_s AS (SELECT CAST({captures._sql_run('run')} AS DATE) AS run_date, search_term, source,
+              count(*) AS slots, count(*) FILTER (WHERE asin IS NULL) AS ad_slots
+       FROM source_union WHERE page_position IS NOT NULL OR asin IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, CAST((20000 * ad_slots + slots) // (2 * slots) AS DOUBLE) / 100 AS pct_ad_slots FROM _s"""
+
+KEYWORD_RANK_MOVERS_SQL = _S + """,
+_kr AS (SELECT *, row_number() OVER (PARTITION BY search_term, run_timestamp
+          ORDER BY page NULLS FIRST, page_position NULLS FIRST, asin) AS keyword_rank
+        FROM listing_deduplication),
+_d AS (SELECT search_term, asin, CAST(run_timestamp AS DATE) AS run_date, CAST(min(keyword_rank) AS INTEGER) AS best_rank
+       FROM _kr WHERE run_timestamp IS NOT NULL AND search_term IS NOT NULL GROUP BY 1, 2, 3)
+SELECT search_term, asin, run_date, best_rank,
+       lag(run_date) OVER w AS previous_run_date, lag(best_rank) OVER w AS previous_best_rank,
+       lag(best_rank) OVER w - best_rank AS rank_change
+FROM _d WINDOW w AS (PARTITION BY search_term, asin ORDER BY run_date)"""
+
+PRICE_RANK_CORRELATION_SQL = _S + USD_CTE + """,
+_kr AS (SELECT *, row_number() OVER (PARTITION BY search_term, run_timestamp
+          ORDER BY page NULLS FIRST, page_position NULLS FIRST, asin) AS keyword_rank FROM usd)
+SELECT search_term, CAST(run_timestamp AS DATE) AS run_date, count(*) AS priced_listings,
+       CASE WHEN stddev_pop(product_price_usd) * stddev_pop(keyword_rank) <> 0
+            THEN covar_pop(product_price_usd, CAST(keyword_rank AS DOUBLE))
+                 / (stddev_pop(product_price_usd) * stddev_pop(keyword_rank)) END AS price_rank_corr
+FROM _kr WHERE run_timestamp IS NOT NULL AND product_price_usd IS NOT NULL GROUP BY 1, 2"""

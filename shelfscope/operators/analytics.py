@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions import measures
+from shelfscope.functions import measures, parsing
 from shelfscope.operators import listings as listing_ops
 
 def run_date() -> "F.Column":
@@ -144,3 +144,48 @@ def product_catalog(silver: DataFrame) -> DataFrame:
         F.countDistinct("run_timestamp").alias("runs"),
         F.countDistinct("search_term").alias("terms"),
         F.count(F.lit(1)).alias("listings"))
+
+
+def ad_slot_share_daily(rows: DataFrame) -> DataFrame:
+    """Per (run day, term, source): result slots, slots without a product id (ads), their share.
+
+    Slots come from conformed raw captures; a page without any result
+    contributes no slot.
+    """
+    slots = rows.where(F.col("page_position").isNotNull() | F.col("asin").isNotNull())
+    day = F.to_date(parsing.parse_run_timestamp("run")).alias("run_date")
+    agg = slots.groupBy(day, "search_term", "source").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count(F.when(F.col("asin").isNull(), 1)).alias("ad_slots"))
+    return agg.withColumn("pct_ad_slots", measures.percent_of("ad_slots", "slots"))
+
+
+def price_rank_correlation(converted: DataFrame) -> DataFrame:
+    """Per (term, run day): Pearson correlation of dollar price with rank across all pages.
+
+    Positive values mean cheaper listings rank higher (lower rank numbers).
+    NULL when a day has one listing or all prices or ranks are equal (the
+    built-in ``corr`` would divide by zero there).
+    """
+    ranked = listing_ops.keyword_rank(converted)
+    rows = with_run(ranked).where(F.col("product_price_usd").isNotNull())
+    price, rank = F.col("product_price_usd"), F.col("keyword_rank").cast("double")
+    return rows.groupBy("search_term", run_date()).agg(
+        F.count(F.lit(1)).alias("priced_listings"),
+        F.try_divide(F.covar_pop(price, rank),
+                     F.stddev_pop(price) * F.stddev_pop(rank)).alias("price_rank_corr"))
+
+
+def keyword_rank_movers(silver: DataFrame) -> DataFrame:
+    """Per (term, asin, run day): best rank across all pages that day and its change since
+    the product's previous day under the term (positive = moved up)."""
+    ranked = listing_ops.keyword_rank(silver)
+    daily = (with_run(ranked).where(F.col("search_term").isNotNull())
+             .groupBy("search_term", "asin", run_date())
+             .agg(F.min("keyword_rank").alias("best_rank")))
+    w = Window.partitionBy("search_term", "asin").orderBy("run_date")
+    prev = F.lag("best_rank").over(w)
+    return daily.select("search_term", "asin", "run_date", "best_rank",
+                        F.lag("run_date").over(w).alias("previous_run_date"),
+                        prev.alias("previous_best_rank"),
+                        (prev - F.col("best_rank")).alias("rank_change"))
