@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 
 
 def batch_name(mark: L.Mark) -> str:
-    """Name of a batch: the mark it starts from, or ``initial`` without one."""
-    return "initial" if mark.ts is None else mark.ts.strftime("from-%Y%m%dT%H%M%S")
+    """Name of a batch: the mark it starts from (all zeros without one), sortable by time."""
+    return "from-00000000T000000" if mark.ts is None else mark.ts.strftime("from-%Y%m%dT%H%M%S")
 
 
 @dataclass
@@ -91,13 +91,33 @@ class Deployment:
         return known.unionByName(self.new_terms_table())
 
     def products(self) -> DataFrame:
-        """The latest product history snapshot, or the stored history before any load."""
-        snapshots = self._batches("dim_product")
-        if snapshots is None:
-            return self.sources.product_versions.select(*schemas.PRODUCT_COLUMNS)
-        latest = self.latest.get("dim_product") or snapshots.agg(F.max(tables.BATCH_COLUMN)).first()[0]
-        return (snapshots.where(F.col(tables.BATCH_COLUMN) == F.lit(latest))
-                .select(*[F.col(f.name).cast(f.dataType) for f in schemas.PRODUCT_VERSIONS.fields]))
+        """The whole product history: closed versions plus the current set.
+
+        Closed versions never change again, so each load appends only the
+        versions it closed (state ``closed``) and rewrites the current set
+        (state ``current``); the history is the stored closed rows, every
+        load's closed rows, and the latest load's current rows.
+        """
+        closed = self.sources.product_versions.where(~F.coalesce(F.col("is_current"), F.lit(False)))
+        stored = self._batches("dim_product")
+        if stored is not None:
+            closed = closed.unionByName(
+                stored.where(F.col("state") == "closed").select(*self._product_cols()))
+        return closed.select(*schemas.PRODUCT_COLUMNS).unionByName(self.current_products())
+
+    def current_products(self) -> DataFrame:
+        """The current versions after the latest product load (or as stored before any)."""
+        stored = self._batches("dim_product")
+        if stored is None:
+            return (history.current_versions(self.sources.product_versions)
+                    .select(*schemas.PRODUCT_COLUMNS))
+        latest = self.latest.get("dim_product") or stored.agg(F.max(tables.BATCH_COLUMN)).first()[0]
+        return (stored.where((F.col("state") == "current") & (F.col(tables.BATCH_COLUMN) == F.lit(latest)))
+                .select(*self._product_cols()))
+
+    @staticmethod
+    def _product_cols():
+        return [F.col(f.name).cast(f.dataType) for f in schemas.PRODUCT_VERSIONS.fields]
 
     def fact(self) -> DataFrame:
         return self._read("fact_product_snapshot", schemas.FACT)
@@ -172,20 +192,27 @@ class Deployment:
         return self._batch_rows("dim_search_term", schemas.DIM_SEARCH_TERM, name)
 
     def load_products(self) -> DataFrame:
-        """Fold the increment into the product history; writes a new history snapshot."""
+        """Fold the increment into the current versions, in one write.
+
+        Only current versions take part in a load (closed ones never change),
+        so the work is proportional to the products and the increment, not to
+        the whole history.
+        """
         mark, inc = self.increment(settings.STAGE_PRODUCTS)
-        stored = self.products()
-        dupes = history.duplicate_currents(stored).count()
+        current = self.current_products()
+        dupes = history.duplicate_currents(current).count()
         if dupes:
             log.warning("%d products hold more than one current version before loading", dupes)
-        whole = history.fold_history(stored, inc)
+        folded = history.fold_history(current, inc)
         name = batch_name(mark)
         latest_run = inc.agg(F.max("run_timestamp").alias("ts")).first()["ts"]
         obs = Observation()
-        counted = whole.observe(obs, F.count(F.when(F.col(history.INSERTED), 1)).alias("rows"))
+        counted = (folded.observe(obs, F.count(F.when(F.col(history.INSERTED), 1)).alias("rows"))
+                   .drop(history.INSERTED)
+                   .withColumn("state", F.when(F.col("is_current"), "current").otherwise("closed")))
 
         def write() -> dict:
-            self._write_batch("dim_product", counted.drop(history.INSERTED), name)
+            self._write_batch("dim_product", counted, name, partition_by=["state"])
             return {"rows": obs.get["rows"], "max_run_timestamp": latest_run}
         audited_write(self.ledger, settings.STAGE_PRODUCTS, write, mark)
         return self.products()

@@ -134,3 +134,23 @@ def test_consistency_sweep_matches_pairs(spark):
               for r in history.consistency_report(versions).collect()}
     assert report == brute_force_report(versions.collect())
     assert report["X"] == (3, 1, 2, 2) and report["Y"] == (2, 2, 1, 0) and "Z" not in report
+
+
+def test_replay_by_day_equals_one_shot_load(spark, sf001):
+    from collections import Counter
+
+    from shelfscope.jobs import history as history_jobs
+    cols = [c for c in schemas.PRODUCT_COLUMNS if c != "product_key"]
+    one_shot = history_jobs.product_history_load(spark, sf001).select(*cols)
+    replayed = history_jobs.history_replay(spark, sf001)
+    assert replayed.select("product_key").distinct().count() == replayed.count()
+    assert Counter(map(tuple, one_shot.collect())) == Counter(map(tuple, replayed.select(*cols).collect()))
+    stored = stored_versions(spark, sf001)
+    broken_before = history.consistency_report(stored).select("asin")
+    loaded = history_jobs.product_history_load(spark, sf001)
+    assert history.consistency_report(loaded).join(broken_before, "asin", "left_anti").count() == 0
+
+
+def stored_versions(spark, folder):
+    from shelfscope.jobs import common
+    return common.read(spark, folder, "product_versions", schemas.PRODUCT_VERSIONS)
