@@ -101,18 +101,33 @@ def point_in_time_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold the product increment into stored history one run day at a time, in order.
 
-    Each step's history is checkpointed to the shared folder, which cuts the
-    lineage so the plan does not grow with the number of days.
+    Only current versions take part in a fold, so each step folds the current
+    set and sets aside the versions it closed.  Every step is written once to
+    the shared folder (partitioned by version state and step), and the next
+    step reads its current set back, so the plan never grows with the number
+    of days and a lost executor only repeats the step it was in.
     """
-    session.shared_dir(spark)
+    store = session.new_store(spark, "history-replay")
+    stored = _stored(spark, tables_dir)
     inc = product_increment(spark, tables_dir).withColumn("_day", F.to_date("run_timestamp"))
-    inc = inc.checkpoint()
+    tables.replace_rows(inc, f"{store}/increment", partition_by=["_day"])
+    inc = spark.read.parquet(f"{store}/increment")
     days = [r["_day"] for r in inc.select("_day").distinct().orderBy("_day").collect()]
-    current = _stored(spark, tables_dir)
-    for day in days:
+    steps = f"{store}/steps"
+    current = history.current_versions(stored)
+    for i, day in enumerate(days):
         step = inc.where(F.col("_day") == F.lit(day)).drop("_day")
-        current = history.fold_history(current, step).drop(history.INSERTED).checkpoint()
-    return current.select(*schemas.PRODUCT_COLUMNS)
+        folded = (history.fold_history(current, step).drop(history.INSERTED)
+                  .withColumn("state", F.when(F.col("is_current"), "current").otherwise("closed")))
+        name = f"{i:06d}"
+        tables.write_batch(folded, steps, name, partition_by=["state"])
+        current = tables.read_store(
+            spark, f"{steps}/state=current/{tables.BATCH_COLUMN}={name}", schemas.PRODUCT_VERSIONS)
+    closed = stored.where(~F.coalesce(F.col("is_current"), F.lit(False)))
+    if days:
+        closed = closed.unionByName(spark.read.parquet(steps).where(F.col("state") == "closed")
+                                    .select(*schemas.PRODUCT_COLUMNS))
+    return closed.select(*schemas.PRODUCT_COLUMNS).unionByName(current)
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

@@ -129,7 +129,12 @@ def fold_history(history: DataFrame, listings: DataFrame) -> DataFrame:
     product at that run; each change opens a new version.  Products without
     an open version get versions as in a first load.  Nothing is deleted.
     """
-    obs = observations(listings)
+    # Reduce listings to one row per (asin, run) first (a partial aggregation,
+    # so a dominant product is reduced before its shuffle), then place the
+    # reduced runs and the stored versions by product once: the join, both
+    # windows, the closing aggregate and the final join all reuse it.
+    obs = observations(listings).repartition("asin")
+    history = history.repartition("asin")
     opened = _open_versions(history)
     candidates = (obs.join(opened, "asin", "left")
                   .where(F.col("_open_from").isNull() | (F.col("run_timestamp") > F.col("_open_from"))))
