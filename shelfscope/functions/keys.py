@@ -25,18 +25,29 @@ def change_hash(*columns: Column | str, separator: str = settings.HASH_SEPARATOR
     return F.md5(F.concat_ws(separator, *parts))
 
 
+def _encoded(columns) -> Column:
+    """An unambiguous text form of several values: each is length-prefixed, NULL is a mark."""
+    parts = []
+    for c in columns:
+        text = _col(c).cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text),
+                                F.lit(_NULL_MARK)))
+    return F.concat_ws(_FIELD_SEP, *parts)
+
+
 def hash_key(*columns: Column | str) -> Column:
     """Non-negative 60-bit key from the first 15 hex digits of an MD5 of the values.
 
-    NULL and the empty text are told apart.  Zone-less timestamps enter as
-    their text, so the key does not depend on the session time zone.
+    NULL and the empty text are told apart and values cannot run into each
+    other.  Zone-less timestamps enter as their text, so the key does not
+    depend on the session time zone.
     """
-    parts = []
-    for c in columns:
-        c = _col(c)
-        parts.append(F.coalesce(c.cast("string"), F.lit(_NULL_MARK)))
-    digest = F.md5(F.concat_ws(_FIELD_SEP, *parts))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(_encoded(columns)), 1, 15), 16, 10).cast("bigint")
+
+
+def row_digest(*columns: Column | str) -> Column:
+    """128-bit hex digest of a row's values, NULL told apart from any text."""
+    return F.md5(_encoded(columns))
 
 
 def label_key(label: Column | str) -> Column:

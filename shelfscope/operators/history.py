@@ -189,9 +189,20 @@ def consistency_report(history: DataFrame) -> DataFrame:
 
 
 def point_in_time(listings: DataFrame, history: DataFrame) -> DataFrame:
-    """Attach the product key of every version in force at each listing's run (left join)."""
+    """Attach the product key of every version in force at each listing's run (left join).
+
+    The range join only sees distinct (asin, run) pairs: the listings are
+    first reduced to those pairs (a partial aggregation, so a product shown
+    under many terms and pages collapses before its shuffle), the pairs are
+    joined to the versions on asin with the validity range as a residual
+    condition, and the keys come back to the listings by an equi-join on
+    (asin, run), which spreads a dominant product over its runs.  A listing
+    matching two versions appears twice; one matching none keeps a NULL key.
+    """
+    pairs = listings.select("asin", "run_timestamp").where(F.col("run_timestamp").isNotNull()).distinct()
     v = history.select(F.col("asin").alias("_v_asin"), "product_key",
                        F.col("valid_from").alias("_v_from"), F.col("valid_upto").alias("_v_upto"))
     cond = ((F.col("asin") == F.col("_v_asin")) & (F.col("_v_from") <= F.col("run_timestamp"))
             & (F.col("_v_upto").isNull() | (F.col("run_timestamp") < F.col("_v_upto"))))
-    return listings.join(v, cond, "left").drop("_v_asin", "_v_from", "_v_upto")
+    keyed = pairs.join(v, cond, "inner").select("asin", "run_timestamp", "product_key")
+    return listings.join(keyed, ["asin", "run_timestamp"], "left")
