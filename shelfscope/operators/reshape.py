@@ -57,6 +57,17 @@ def explode_ranked(df: DataFrame, array_column: str) -> DataFrame:
             .withColumn(f"{array_column}_rank", F.col(f"{array_column}_position") + 1))
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename the columns present in the mapping; others keep their names."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def select_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep whichever of the wanted columns exist, in the wanted order."""
+    present = set(df.columns)
+    return df.select(*[F.col(_quote(c)) for c in columns if c in present])
+
+
 def flatten_api_pages(pages: DataFrame) -> DataFrame:
     """One row per listed product of each API result page.
 

@@ -71,7 +71,7 @@ def append_observed(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = (),
-                max_columns: Sequence[str] = ()) -> dict:
+                max_columns: Sequence[str] = (), fmt: str = "parquet") -> dict:
     """Write one named batch, replacing any earlier attempt of the same batch.
 
     The batch id becomes the innermost partition column, and dynamic partition
@@ -80,8 +80,8 @@ def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[
     """
     batch = df.withColumn(BATCH_COLUMN, F.lit(batch_id))
     observed, obs = _observed(balanced(batch, list(partition_by)), max_columns)
-    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, BATCH_COLUMN).parquet(path))
+    (observed.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by, BATCH_COLUMN).save(path))
     return dict(obs.get)
 
 
