@@ -1,6 +1,5 @@
 """Queries without reference SQL, checked against brute force, exact results or their laws."""
 
-import math
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F

@@ -1,7 +1,6 @@
 """Incremental loads: marks, audited writes, reruns, restarts and the whole chain."""
 
 import datetime as dt
-import os
 from collections import Counter
 
 import duckdb

@@ -6,7 +6,6 @@ import io
 import os
 import re
 
-from pyspark.sql import functions as F
 
 from shelfscope import schemas
 from shelfscope.jobs import captures, common
