@@ -98,3 +98,18 @@ def parse_sales_volume(text: Column | str) -> Column:
     first_digits = F.regexp_extract(c, r"[0-9]+", 0)
     return (F.when(c.rlike(r"[0-9.]K"), thousands)
             .when(c.rlike(r"[0-9]"), first_digits.try_cast("int")))
+
+
+def run_text(ts) -> str:
+    """The run stamp text of a time, in the landed form YYYY-MM-DDTHH-mm-ssZ."""
+    return ts.strftime("%Y-%m-%dT%H-%M-%SZ")
+
+
+def run_text_after(text: Column | str, ts) -> Column:
+    """A filter implied by ``parse_run_timestamp(text) > ts``, on the raw text.
+
+    Well-formed stamps sort as text in time order, so every stamp that parses
+    to a later time is also greater as text.  The comparison needs no parsing
+    and reaches the Parquet reader, which skips row groups of older runs.
+    """
+    return _col(text) > F.lit(run_text(ts))

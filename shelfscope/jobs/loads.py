@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfscope import schemas, settings
 from shelfscope.functions import parsing
 from shelfscope.jobs import captures, common
-from shelfscope.operators import dimensions, facts, metrics
+from shelfscope.operators import dimensions, facts, metrics, reshape
 from shelfscope.plans import ledger as L
 from shelfscope.plans.audit import audited_write
 from shelfscope.sources import catalog, tables, warehouse
@@ -43,7 +43,11 @@ def table_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw conformed captures whose run is strictly after the silver mark, any landing day."""
     mark = L.stage_mark(common.ledger(spark, tables_dir), settings.STAGE_SILVER)
-    rows = captures.source_rows(spark, tables_dir).withColumn(
+    pages, csv_rows = captures.load_pages(spark, tables_dir), captures.load_csv_rows(spark, tables_dir)
+    if mark.ts is not None:
+        pages = pages.where(parsing.run_text_after("metadata.run_timestamp", mark.ts))
+        csv_rows = csv_rows.where(parsing.run_text_after("run", mark.ts))
+    rows = reshape.union_sources(reshape.flatten_api_pages(pages), csv_rows).withColumn(
         "run_timestamp", parsing.parse_run_timestamp("run"))
     return L.after_mark(rows, mark, day_column=None)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope import schemas, settings
-from shelfscope.functions import measures
+from shelfscope.functions import measures, parsing
 from shelfscope.operators import cleaning, dimensions, facts, history, listings, metrics, reshape
 from shelfscope.plans import ledger as L
 from shelfscope.plans.audit import Ledger, audited_write
@@ -142,8 +142,11 @@ class Deployment:
         group by run, see every capture complete.
         """
         mark = self.ledger.mark(settings.STAGE_SILVER)
-        raw = reshape.union_sources(reshape.flatten_api_pages(self.sources.pages),
-                                    self.sources.csv_rows)
+        pages, csv_rows = self.sources.pages, self.sources.csv_rows
+        if mark.ts is not None:
+            pages = pages.where(parsing.run_text_after("metadata.run_timestamp", mark.ts))
+            csv_rows = csv_rows.where(parsing.run_text_after("run", mark.ts))
+        raw = reshape.union_sources(reshape.flatten_api_pages(pages), csv_rows)
         typed = cleaning.listing_defaults(raw).where(F.col("run_timestamp").isNotNull())
         new = L.after_mark(typed, mark, day_column=None)
         return mark, batch_name(mark), listings.silver_from_clean(new)
