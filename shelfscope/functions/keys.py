@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfscope import settings
 
-_NULL_MARK = "\u0000"
-_FIELD_SEP = "\u001f"
+# Each non-NULL value enters as "<length>:<text>" and NULL as "N"; every part
+# starts with a digit or N and its length is stated, so the joined text
+# determines the values exactly.
+_NULL_MARK = "N"
+_FIELD_SEP = "|"
 
 
 def _col(c: Column | str) -> Column:
@@ -51,8 +54,8 @@ def row_digest(*columns: Column | str) -> Column:
 
 
 def label_key(label: Column | str) -> Column:
-    """Non-negative 64-bit hash of a label (used for the badge dimension)."""
-    return F.abs(F.xxhash64(_col(label)))
+    """Stable non-negative key of a label (used for the badge dimension)."""
+    return hash_key(label)
 
 
 def date_key(day: Column | str) -> Column:

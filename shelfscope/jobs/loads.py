@@ -358,3 +358,169 @@ FROM (SELECT date, is_best_seller, is_amazon_choice, is_prime, climate_pledge, c
         avg(product_star_rating) AS avg_rating, avg(product_num_ratings) AS avg_num_ratings,
         avg(sales_volume_numeric) AS avg_sales_volume, avg(1.0::DOUBLE / rank_by_keyword) AS visibility_score
       FROM product_visibility_daily GROUP BY 1, 2, 3, 4, 5)"""
+
+
+# ---------------------------------------------------------------------------
+# The gold chain restated in DuckDB SQL: term load, product history fold,
+# snapshot fact, star join, reporting rows and the two daily reports, each
+# over the given tables with the ledger marks of its stage.
+# ---------------------------------------------------------------------------
+
+def _sql_key(*exprs: str) -> str:
+    parts = [f"coalesce(CAST(length(CAST({e} AS VARCHAR)) AS VARCHAR) || ':' || CAST({e} AS VARCHAR), 'N')"
+             for e in exprs]
+    return f"CAST(('0x' || substr(md5(concat_ws('|', {', '.join(parts)})), 1, 15)) AS BIGINT)"
+
+
+def _sql_increment(name: str, stage: str) -> str:
+    return f"""{name} AS (
+  SELECT s.* FROM silver s LEFT JOIN g_mark m ON m.stage = '{stage}'
+  WHERE s.run_timestamp IS NOT NULL AND s.date IS NOT NULL
+    AND (m.t IS NULL OR (s.run_timestamp > m.t AND (m.d IS NULL OR s.date >= m.d))))"""
+
+
+def _sql_usd(amount: str) -> str:
+    return (f"CAST(round(CAST(CAST({amount} AS VARCHAR) AS DECIMAL(24,8)) * "
+            f"CAST(CAST(r.usd_rate AS VARCHAR) AS DECIMAL(12,8)), 2) AS DOUBLE)")
+
+
+_HASH = ("md5(coalesce(product_title, '') || '||' || coalesce(product_url, '') || '||' || "
+         "coalesce(product_photo, '') || '||' || coalesce(CAST(has_variations AS VARCHAR), ''))")
+_LABEL = """coalesce(nullif(concat_ws(' + ', CASE WHEN {0} THEN 'Best Seller' END,
+  CASE WHEN {1} THEN 'Amazon Choice' END, CASE WHEN {2} THEN 'Prime' END,
+  CASE WHEN {3} THEN 'Climate Pledge' END), ''), 'None')"""
+_LISTING_LABEL = _LABEL.format("f.is_best_seller", "f.is_amazon_choice", "f.is_prime",
+                               "f.climate_pledge_friendly")
+_DIM_LABEL = _LABEL.format("b1", "b2", "b3", "b4")
+
+GOLD_CTE = captures.SILVER_CTE + """,
+g_mark AS (
+  SELECT stage, max(logged_at) FILTER (WHERE status = 'success') AS t,
+         max(mark_date) FILTER (WHERE status = 'success') AS d
+  FROM load_ledger GROUP BY stage),
+""" + _sql_increment("g_inc_terms", "dim_search_term") + """,
+g_new_terms AS (
+  SELECT DISTINCT search_term FROM g_inc_terms WHERE search_term IS NOT NULL
+    AND search_term NOT IN (SELECT search_term FROM known_terms WHERE search_term IS NOT NULL)),
+g_terms AS (
+  SELECT search_key, search_term FROM known_terms
+  UNION ALL SELECT """ + _sql_key("search_term") + """ AS search_key, search_term FROM g_new_terms),
+g_term_lookup AS (
+  SELECT search_term, min(search_key) AS search_key FROM g_terms WHERE search_term IS NOT NULL GROUP BY 1),
+""" + _sql_increment("g_inc_products", "dim_product") + """,
+g_obs AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT asin, run_timestamp, """ + _HASH + """ AS hash_value, product_title, product_url,
+           product_photo, has_variations,
+           row_number() OVER (PARTITION BY asin, run_timestamp ORDER BY """ + _HASH + """,
+             product_title NULLS FIRST, product_url NULLS FIRST, product_photo NULLS FIRST,
+             has_variations NULLS FIRST) AS _r
+    FROM g_inc_products) WHERE _r = 1),
+g_open AS (
+  SELECT asin, valid_from AS open_from, hash_value AS open_hash FROM (
+    SELECT *, row_number() OVER (PARTITION BY asin ORDER BY valid_from DESC, hash_value DESC) AS _r
+    FROM product_versions WHERE is_current) WHERE _r = 1),
+g_cand AS (
+  SELECT o.*, p.open_from, p.open_hash FROM g_obs o LEFT JOIN g_open p ON p.asin = o.asin
+  WHERE p.open_from IS NULL OR o.run_timestamp > p.open_from),
+g_seq AS (
+  SELECT *, coalesce(lag(hash_value) OVER (PARTITION BY asin ORDER BY run_timestamp), open_hash) AS _prev
+  FROM g_cand),
+g_changes AS (SELECT * FROM g_seq WHERE _prev IS NULL OR _prev <> hash_value),
+g_inserted AS (
+  SELECT """ + _sql_key("asin", "run_timestamp") + """ AS product_key, asin, product_title, product_url,
+         product_photo, has_variations, run_timestamp AS valid_from,
+         lead(run_timestamp) OVER (PARTITION BY asin ORDER BY run_timestamp) AS valid_upto,
+         lead(run_timestamp) OVER (PARTITION BY asin ORDER BY run_timestamp) IS NULL AS is_current,
+         hash_value
+  FROM g_changes),
+g_closing AS (SELECT asin, min(valid_from) AS closed_at FROM g_inserted GROUP BY 1),
+g_products AS (
+  SELECT v.product_key, v.asin, v.product_title, v.product_url, v.product_photo, v.has_variations,
+         v.valid_from,
+         CASE WHEN v.is_current AND c.closed_at IS NOT NULL THEN c.closed_at ELSE v.valid_upto END AS valid_upto,
+         CASE WHEN v.is_current AND c.closed_at IS NOT NULL THEN false ELSE v.is_current END AS is_current,
+         v.hash_value
+  FROM product_versions v LEFT JOIN g_closing c ON c.asin = v.asin
+  UNION ALL SELECT * FROM g_inserted),
+""" + _sql_increment("g_inc_fact", "fact_product_snapshot") + """,
+g_pairs AS (SELECT DISTINCT asin, run_timestamp FROM g_inc_fact),
+g_keyed AS (
+  SELECT p.asin, p.run_timestamp, v.product_key FROM g_pairs p JOIN g_products v
+    ON v.asin = p.asin AND v.valid_from <= p.run_timestamp
+   AND (v.valid_upto IS NULL OR p.run_timestamp < v.valid_upto)),
+g_fact AS (
+  SELECT """ + _sql_key("f.asin", "f.search_term", "f.run_timestamp", "k.product_key") + """ AS snapshot_id,
+         k.product_key, f.asin, t.search_key,
+         CASE WHEN f.date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'
+              THEN CAST(strftime(f.date, '%Y%m%d') AS BIGINT) END AS date_key,
+         """ + _sql_key(_LISTING_LABEL) + """ AS badge_key,
+         CASE WHEN r.currency_code IS NOT NULL THEN """ + _sql_key("r.currency_code") + """ END AS currency_key,
+         f.run_timestamp AS snapshot_timestamp, CAST(f.run_timestamp AS DATE) AS snapshot_date,
+         f.page, f.page_position, f.rank_by_keyword, f.product_price, f.product_original_price,
+         CASE WHEN f.product_price IS NOT NULL AND f.product_original_price > 0
+              THEN (f.product_original_price - f.product_price) / f.product_original_price * 100.0 END AS discount_pct,
+         """ + _sql_usd("f.product_price") + """ AS product_price_usd,
+         """ + _sql_usd("f.product_original_price") + """ AS product_original_price_usd,
+         f.product_minimum_offer_price AS min_offer_price,
+         """ + _sql_usd("f.product_minimum_offer_price") + """ AS min_offer_price_usd,
+         f.actual_currency, f.product_star_rating, f.product_num_ratings, f.product_num_offers,
+         f.sales_volume_numeric
+  FROM g_inc_fact f
+  LEFT JOIN g_keyed k ON k.asin = f.asin AND k.run_timestamp = f.run_timestamp
+  LEFT JOIN g_term_lookup t ON t.search_term = f.search_term
+  LEFT JOIN currency_rates r ON r.currency_code = f.actual_currency),
+g_badges AS (
+  SELECT """ + _sql_key(_DIM_LABEL) + """ AS badge_key, b1 AS is_best_seller, b2 AS is_amazon_choice,
+         b3 AS is_prime, b4 AS climate_pledge, """ + _DIM_LABEL + """ AS badge_combination
+  FROM (SELECT (i >> 3) & 1 = 1 AS b1, (i >> 2) & 1 = 1 AS b2, (i >> 1) & 1 = 1 AS b3, i & 1 = 1 AS b4
+        FROM (SELECT unnest(range(16)) AS i))),
+g_star AS (
+  SELECT * FROM g_fact
+  WHERE product_key IN (SELECT product_key FROM g_products)
+    AND search_key IN (SELECT search_key FROM g_terms)
+    AND date_key IS NOT NULL AND badge_key IN (SELECT badge_key FROM g_badges)),
+g_reporting_rows AS (
+  SELECT s.* FROM g_star s LEFT JOIN g_mark m ON m.stage = 'product_visibility_daily'
+  WHERE m.t IS NULL OR (s.snapshot_timestamp > m.t AND (m.d IS NULL OR s.snapshot_date >= m.d))),
+g_reporting AS (
+  SELECT s.date_key, d.d AS date, s.search_key, t.search_term, s.product_key, p.product_title, s.asin,
+         s.actual_currency, s.page, s.page_position, s.rank_by_keyword, s.product_price,
+         s.product_price_usd, s.product_original_price, s.product_original_price_usd, s.discount_pct,
+         s.product_star_rating, s.product_num_ratings, s.sales_volume_numeric, b.badge_combination,
+         b.is_best_seller, b.is_amazon_choice, b.is_prime, b.climate_pledge,
+         CAST(year(d.d) AS INTEGER) AS year, CAST(quarter(d.d) AS INTEGER) AS quarter,
+         CAST(month(d.d) AS INTEGER) AS month, strftime(d.d, '%b') AS month_name,
+         CAST(weekofyear(d.d) AS INTEGER) AS week, CAST(weekofyear(d.d) AS INTEGER) AS week_of_year,
+         CAST(day(d.d) AS INTEGER) AS day, CAST(dayofweek(d.d) + 1 AS INTEGER) AS day_of_week_num,
+         dayofweek(d.d) IN (0, 6) AS is_weekend, day(d.d) = 1 AS is_month_start,
+         d.d = last_day(d.d) AS is_month_end, day(d.d) = 1 AND month(d.d) IN (1, 4, 7, 10) AS is_quarter_start,
+         d.d = last_day(d.d) AND month(d.d) IN (3, 6, 9, 12) AS is_quarter_end, s.snapshot_timestamp
+  FROM g_reporting_rows s
+  JOIN (SELECT date_key, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS d
+        FROM (SELECT DISTINCT date_key FROM g_reporting_rows)) d ON d.date_key = s.date_key
+  JOIN (SELECT search_key, min(search_term) AS search_term FROM g_term_lookup GROUP BY 1) t
+    ON t.search_key = s.search_key
+  JOIN (SELECT product_key, min(product_title) AS product_title FROM g_products GROUP BY 1) p
+    ON p.product_key = s.product_key
+  JOIN g_badges b ON b.badge_key = s.badge_key)"""
+
+_REPORTING_ORDER = ", ".join(schemas.REPORTING_COLUMNS)
+
+PRODUCT_HISTORY_LOAD_SQL = "WITH " + GOLD_CTE + "\nSELECT * FROM g_products"
+HISTORY_REPLAY_SQL = PRODUCT_HISTORY_LOAD_SQL
+SEARCH_TERM_DIMENSION_LOAD_SQL = ("WITH " + GOLD_CTE + "\nSELECT " + _sql_key("search_term")
+                                  + " AS search_key, search_term, CAST(len(regexp_split_to_array("
+                                  "trim(search_term), '\\s+')) AS INTEGER) AS keyword_count FROM g_new_terms")
+FACT_PRODUCT_SNAPSHOT_SQL = "WITH " + GOLD_CTE + "\nSELECT * FROM g_fact"
+STAR_JOIN_SQL = "WITH " + GOLD_CTE + "\nSELECT * FROM g_star"
+PRODUCT_VISIBILITY_DAILY_SQL = "WITH " + GOLD_CTE + f"\nSELECT {_REPORTING_ORDER} FROM g_reporting"
+KEYWORD_VISIBILITY_DAILY_SQL = ("WITH " + GOLD_CTE + ",\nproduct_visibility_daily AS (SELECT * FROM g_reporting)\n"
+                                + KEYWORD_DAILY_OVER_REPORTING_SQL)
+BADGE_PERFORMANCE_DAILY_SQL = ("WITH " + GOLD_CTE + ",\nproduct_visibility_daily AS (SELECT * FROM g_reporting)\n"
+                               + BADGE_DAILY_OVER_REPORTING_SQL)
+BADGE_DIMENSION_SQL = "WITH " + GOLD_CTE + "\nSELECT * FROM g_badges"
+CURRENCY_DIMENSION_SQL = ("SELECT " + _sql_key("currency_code") + " AS currency_key, currency_code, "
+                          "currency_name, usd_rate AS usd_conversion_rate, true AS is_active FROM currency_rates")
+SURROGATE_KEYS_SQL = ("WITH " + captures.SILVER_CTE + "\nSELECT DISTINCT search_term, "
+                      + _sql_key("search_term") + " AS search_key FROM silver WHERE search_term IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.jobs import analytics, captures, common, history as history_jobs, loads
 from shelfscope.operators import dimensions, history
-from tests.compare import rows_of_spark
+from tests.compare import rows_of_spark, same_rows
 
 
 def test_approx_distinct_within_five_percent(spark, sf01):
@@ -95,4 +95,4 @@ def test_first_load_history_laws(spark, sf001):
 def test_incremental_refresh_equals_full_rebuild(spark, sf001):
     refreshed = loads.incremental_aggregate_refresh(spark, sf001)
     full = loads.keyword_visibility_daily(spark, sf001)
-    assert Counter(rows_of_spark(refreshed)) == Counter(rows_of_spark(full))
+    assert same_rows(rows_of_spark(refreshed), rows_of_spark(full)) == ([], [])

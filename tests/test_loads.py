@@ -126,6 +126,6 @@ def test_gold_chain_properties(spark, sf001):
     con.execute(f"CREATE VIEW product_visibility_daily AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     for got, sql in ((keyword.select(*loads.metrics.KEYWORD_DAILY_COLUMNS), loads.KEYWORD_DAILY_OVER_REPORTING_SQL),
                      (badge.select(*loads.metrics.BADGE_DAILY_COLUMNS), loads.BADGE_DAILY_OVER_REPORTING_SQL)):
-        from tests.compare import _norm
-        expected = Counter(tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall())
-        assert Counter(rows_of_spark(got)) == expected
+        from tests.compare import _norm, same_rows
+        expected = [tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()]
+        assert same_rows(rows_of_spark(got), expected) == ([], [])
