@@ -524,3 +524,40 @@ CURRENCY_DIMENSION_SQL = ("SELECT " + _sql_key("currency_code") + " AS currency_
                           "currency_name, usd_rate AS usd_conversion_rate, true AS is_active FROM currency_rates")
 SURROGATE_KEYS_SQL = ("WITH " + captures.SILVER_CTE + "\nSELECT DISTINCT search_term, "
                       + _sql_key("search_term") + " AS search_key FROM silver WHERE search_term IS NOT NULL")
+
+AUDITED_WRITE_SQL = "WITH " + GOLD_CTE + """,
+_b AS (SELECT count(*) AS n, max(run_timestamp) AS t FROM g_inc_fact)
+SELECT 'fact_product_snapshot' AS stage, 'gold' AS layer, 'success' AS status,
+       CASE WHEN _b.n > 0 THEN _b.t ELSE m.t END AS logged_at,
+       CASE WHEN _b.n > 0 THEN CAST(_b.t AS DATE) ELSE m.d END AS mark_date, _b.n AS total_records
+FROM _b LEFT JOIN g_mark m ON m.stage = 'fact_product_snapshot'"""
+
+
+def _declared_columns_sql() -> str:
+    rows = []
+    for _, table, schema, parts in catalog.table_declarations():
+        for i, f in enumerate(schema.fields, start=1):
+            rows.append(f"('{table}', {i}, '{f.name}', '{catalog.type_name(f.dataType)}', "
+                        f"{'true' if f.name in parts else 'false'})")
+    return ("SELECT table_name, CAST(ordinal AS INTEGER) AS ordinal, column_name, data_type, is_partition "
+            "FROM (VALUES " + ", ".join(rows) + ") AS t(table_name, ordinal, column_name, data_type, is_partition)")
+
+
+DECLARE_TABLES_SQL = _declared_columns_sql()
+
+PRODUCT_HISTORY_INITIAL_SQL = "WITH " + captures.SILVER_CTE + """,
+_obs AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT asin, run_timestamp, """ + _HASH + """ AS hash_value, product_title, product_url,
+           product_photo, has_variations,
+           row_number() OVER (PARTITION BY asin, run_timestamp ORDER BY """ + _HASH + """,
+             product_title NULLS FIRST, product_url NULLS FIRST, product_photo NULLS FIRST,
+             has_variations NULLS FIRST) AS _r
+    FROM silver WHERE run_timestamp IS NOT NULL) WHERE _r = 1),
+_c AS (SELECT *, lag(hash_value) OVER (PARTITION BY asin ORDER BY run_timestamp) AS _prev FROM _obs),
+_ch AS (SELECT * FROM _c WHERE _prev IS NULL OR _prev <> hash_value)
+SELECT """ + _sql_key("asin", "run_timestamp") + """ AS product_key, asin, product_title, product_url,
+       product_photo, has_variations, run_timestamp AS valid_from,
+       lead(run_timestamp) OVER (PARTITION BY asin ORDER BY run_timestamp) AS valid_upto,
+       lead(run_timestamp) OVER (PARTITION BY asin ORDER BY run_timestamp) IS NULL AS is_current, hash_value
+FROM _ch"""

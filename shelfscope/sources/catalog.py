@@ -76,7 +76,7 @@ def load_ledgers(spark: SparkSession, names: Namespaces, ledger_rows: DataFrame)
             f"`{_namespace(names, layer)}`.`{table}`")
 
 
-def _type_name(dtype: T.DataType) -> str:
+def type_name(dtype: T.DataType) -> str:
     return "timestamp" if isinstance(dtype, T.TimestampNTZType) else dtype.simpleString()
 
 
@@ -93,6 +93,6 @@ def describe(spark: SparkSession, names: Namespaces) -> DataFrame:
         for i, f in enumerate(schema.fields, start=1):
             if f.name not in stored:
                 raise ValueError(f"{ns}.{table} lacks column {f.name}")
-            out.append((table, i, f.name, _type_name(f.dataType), bool(stored[f.name].isPartition)))
+            out.append((table, i, f.name, type_name(f.dataType), bool(stored[f.name].isPartition)))
     return spark.createDataFrame(out, "table_name string, ordinal int, column_name string, "
                                       "data_type string, is_partition boolean")
