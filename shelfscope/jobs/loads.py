@@ -372,9 +372,9 @@ def _sql_key(*exprs: str) -> str:
     return f"CAST(('0x' || substr(md5(concat_ws('|', {', '.join(parts)})), 1, 15)) AS BIGINT)"
 
 
-def _sql_increment(name: str, stage: str) -> str:
+def _sql_increment(name: str, stage: str, source: str = "silver") -> str:
     return f"""{name} AS (
-  SELECT s.* FROM silver s LEFT JOIN g_mark m ON m.stage = '{stage}'
+  SELECT s.* FROM {source} s LEFT JOIN g_mark m ON m.stage = '{stage}'
   WHERE s.run_timestamp IS NOT NULL AND s.date IS NOT NULL
     AND (m.t IS NULL OR (s.run_timestamp > m.t AND (m.d IS NULL OR s.date >= m.d))))"""
 
@@ -393,12 +393,13 @@ _LISTING_LABEL = _LABEL.format("f.is_best_seller", "f.is_amazon_choice", "f.is_p
                                "f.climate_pledge_friendly")
 _DIM_LABEL = _LABEL.format("b1", "b2", "b3", "b4")
 
-GOLD_CTE = captures.SILVER_CTE + """,
-g_mark AS (
+def _gold_cte(source: str) -> str:
+    """The gold chain over the silver rows of ``source`` (a CTE name)."""
+    return """g_mark AS (
   SELECT stage, max(logged_at) FILTER (WHERE status = 'success') AS t,
          max(mark_date) FILTER (WHERE status = 'success') AS d
   FROM load_ledger GROUP BY stage),
-""" + _sql_increment("g_inc_terms", "dim_search_term") + """,
+""" + _sql_increment("g_inc_terms", "dim_search_term", source) + """,
 g_new_terms AS (
   SELECT DISTINCT search_term FROM g_inc_terms WHERE search_term IS NOT NULL
     AND search_term NOT IN (SELECT search_term FROM known_terms WHERE search_term IS NOT NULL)),
@@ -407,7 +408,7 @@ g_terms AS (
   UNION ALL SELECT """ + _sql_key("search_term") + """ AS search_key, search_term FROM g_new_terms),
 g_term_lookup AS (
   SELECT search_term, min(search_key) AS search_key FROM g_terms WHERE search_term IS NOT NULL GROUP BY 1),
-""" + _sql_increment("g_inc_products", "dim_product") + """,
+""" + _sql_increment("g_inc_products", "dim_product", source) + """,
 g_obs AS (
   SELECT * EXCLUDE (_r) FROM (
     SELECT asin, run_timestamp, """ + _HASH + """ AS hash_value, product_title, product_url,
@@ -443,7 +444,7 @@ g_products AS (
          v.hash_value
   FROM product_versions v LEFT JOIN g_closing c ON c.asin = v.asin
   UNION ALL SELECT * FROM g_inserted),
-""" + _sql_increment("g_inc_fact", "fact_product_snapshot") + """,
+""" + _sql_increment("g_inc_fact", "fact_product_snapshot", source) + """,
 g_pairs AS (SELECT DISTINCT asin, run_timestamp FROM g_inc_fact),
 g_keyed AS (
   SELECT p.asin, p.run_timestamp, v.product_key FROM g_pairs p JOIN g_products v
@@ -505,6 +506,9 @@ g_reporting AS (
     ON p.product_key = s.product_key
   JOIN g_badges b ON b.badge_key = s.badge_key)"""
 
+
+GOLD_CTE = captures.SILVER_CTE + ",\n" + _gold_cte("silver")
+
 _REPORTING_ORDER = ", ".join(schemas.REPORTING_COLUMNS)
 
 PRODUCT_HISTORY_LOAD_SQL = "WITH " + GOLD_CTE + "\nSELECT * FROM g_products"
@@ -561,3 +565,28 @@ SELECT """ + _sql_key("asin", "run_timestamp") + """ AS product_key, asin, produ
        lead(run_timestamp) OVER (PARTITION BY asin ORDER BY run_timestamp) AS valid_upto,
        lead(run_timestamp) OVER (PARTITION BY asin ORDER BY run_timestamp) IS NULL AS is_current, hash_value
 FROM _ch"""
+
+NIGHTLY_REFRESH_SQL = "WITH " + captures.SILVER_CTE + """,
+_silver_mark AS (SELECT max(logged_at) AS t, max(mark_date) AS d FROM load_ledger
+                 WHERE stage = 'silver_products' AND status = 'success'),
+nightly_silver AS (SELECT s.* FROM silver s, _silver_mark m
+                   WHERE s.run_timestamp IS NOT NULL AND (m.t IS NULL OR s.run_timestamp > m.t)),
+""" + _gold_cte("nightly_silver") + """,
+_stats AS (
+  SELECT 'silver_products' AS stage, (SELECT count(*) FROM nightly_silver) AS n,
+         (SELECT max(run_timestamp) FROM nightly_silver) AS t, (SELECT max(date) FROM nightly_silver) AS d
+  UNION ALL SELECT 'dim_search_term', (SELECT count(*) FROM g_new_terms),
+         (SELECT max(run_timestamp) FROM g_inc_terms), NULL
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM g_inserted),
+         (SELECT max(run_timestamp) FROM g_inc_products), NULL
+  UNION ALL SELECT 'fact_product_snapshot', (SELECT count(*) FROM g_fact),
+         (SELECT max(snapshot_timestamp) FROM g_fact), NULL
+  UNION ALL SELECT 'product_visibility_daily', (SELECT count(*) FROM g_reporting),
+         (SELECT max(snapshot_timestamp) FROM g_reporting), NULL)
+SELECT s.stage, CASE WHEN s.stage = 'silver_products' THEN 'silver' ELSE 'gold' END AS layer,
+       'success' AS status,
+       CASE WHEN s.t IS NULL THEN m.t ELSE s.t END AS logged_at,
+       CASE WHEN s.t IS NULL THEN m.d WHEN s.stage = 'silver_products' THEN s.d
+            ELSE CAST(s.t AS DATE) END AS mark_date,
+       s.n AS total_records
+FROM _stats s LEFT JOIN g_mark m ON m.stage = s.stage"""
