@@ -73,7 +73,7 @@ def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.product_catalog(_silver(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) stating what the exact jobs above return.
+# DuckDB SQL stating what the exact jobs above return.
 _S = "WITH " + captures.SILVER_CTE
 
 USD_CTE = """,

@@ -161,7 +161,7 @@ def batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views under their
+# DuckDB SQL (over the tables registered as views under their
 # names) stating what the jobs above return.  The test suite runs both.
 # ---------------------------------------------------------------------------
 

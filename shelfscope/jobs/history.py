@@ -130,7 +130,7 @@ def history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closed.select(*schemas.PRODUCT_COLUMNS).unionByName(current)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return.
 _S = "WITH " + captures.SILVER_CTE
 
 HASH_SQL = ("md5(coalesce(product_title, '') || '||' || coalesce(product_url, '') || '||' || "

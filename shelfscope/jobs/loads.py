@@ -273,7 +273,7 @@ def warehouse_load(spark: SparkSession, tables_dir: str, url: str | None = None)
     return warehouse.read(spark, url, "product_visibility_daily", schemas.REPORTING)
 
 
-# Reference SQL (DuckDB) stating what some of the jobs above return.
+# DuckDB SQL stating what some of the jobs above return.
 HIGH_WATER_MARK_SQL = """
 SELECT stage, max(logged_at) FILTER (WHERE status = 'success') AS mark_ts,
        max(mark_date) FILTER (WHERE status = 'success') AS mark_date

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force, exact results or their laws."""
+"""Queries without stating SQL, checked against brute force, exact results or their laws."""
 
 from collections import Counter, defaultdict
 
