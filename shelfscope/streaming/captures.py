@@ -8,8 +8,8 @@ so each micro-batch
    capture bucket (a hash of term and run), under a partition named after the
    micro-batch id, so a replayed micro-batch replaces its own rows;
 2. re-derives silver only for the (run day, bucket) partitions it touched,
-   from every raw row stored there, and replaces exactly those partitions of
-   the silver store (dynamic partition overwrite).
+   reading only those partition folders of the raw store, and replaces
+   exactly those partitions of the silver store (dynamic partition overwrite).
 
 A late page therefore updates its capture's survivors and ranks, nothing is
 lost or doubled on restart (the stream checkpoint and the idempotent writes
@@ -19,8 +19,6 @@ with the captures it touches, not with the whole history.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,27 +48,30 @@ def raw_stream(spark: SparkSession, api_root: str, csv_root: str,
     return reshape.union_sources(reshape.flatten_api_pages(pages), rows)
 
 
-def _touched(batch: DataFrame) -> Column | None:
-    keys = batch.select(RUN_DAY, BUCKET).distinct().collect()
-    if not keys:
-        return None
-    preds = [F.col(RUN_DAY).eqNullSafe(F.lit(k[RUN_DAY]).cast("date")) & (F.col(BUCKET) == k[BUCKET])
-             for k in keys]
-    return reduce(lambda a, b: a | b, preds)
+def _partition_dir(root: str, day, bucket: int) -> str:
+    day_text = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+    return f"{root}/{RUN_DAY}={day_text}/{BUCKET}={bucket}"
 
 
 def process_batch(raw_path: str, silver_path: str, buckets: int):
-    """The foreachBatch function maintaining the raw and silver stores."""
+    """The foreachBatch function maintaining the raw and silver stores.
+
+    Only the partitions a micro-batch touches are listed and read, so the cost
+    of a micro-batch does not grow with the stored history.
+    """
 
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        staged = batch.select("*", *capture_partition(buckets))
-        tables.write_batch(staged, raw_path, f"{epoch_id:012d}", partition_by=[RUN_DAY, BUCKET])
-        touched = _touched(spark.read.parquet(raw_path).where(
-            F.col(tables.BATCH_COLUMN) == F.lit(f"{epoch_id:012d}")))
-        if touched is None:
+        staged = batch.select("*", *capture_partition(buckets)).persist()
+        try:
+            touched = staged.select(RUN_DAY, BUCKET).distinct().collect()
+            tables.write_batch(staged, raw_path, f"{epoch_id:012d}", partition_by=[RUN_DAY, BUCKET])
+        finally:
+            staged.unpersist()
+        if not touched:
             return
-        scope = spark.read.parquet(raw_path).where(touched)
+        dirs = [_partition_dir(raw_path, k[RUN_DAY], k[BUCKET]) for k in touched]
+        scope = spark.read.option("basePath", raw_path).parquet(*dirs)
         rows = scope.select(*schemas.SOURCE_UNION.fieldNames(), RUN_DAY, BUCKET)
         clean = cleaning.type_listings(cleaning.drop_keyless(rows)).select(
             *schemas.CLEAN_COLUMNS, RUN_DAY, BUCKET)
