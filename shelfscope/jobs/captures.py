@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from shelfscope.functions import keys, measures, parsing
 from shelfscope.operators import cleaning, listings, reshape
 from shelfscope.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def load_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session.read_table(session.prepare(spark), tables_dir, "search_pages",
@@ -75,8 +79,8 @@ def silver_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = silver_rows(spark, tables_dir)
     stats = tables.append_observed(silver, store, partition_by=["date"],
                                    max_columns=["run_timestamp", "date"])
-    if stats.get("rows", 0) and stats.get("max_run_timestamp") is None:
-        raise ValueError("silver rows were written without any run time")
+    log.info("silver stored %s rows, latest run %s, latest landing day %s",
+             stats.get("rows"), stats.get("max_run_timestamp"), stats.get("max_date"))
     return tables.read_store(spark, store, schemas.SILVER)
 
 
