@@ -119,14 +119,13 @@ def history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         step = inc.where(F.col("_day") == F.lit(day)).drop("_day")
         folded = (history.fold_history(current, step).drop(history.INSERTED)
                   .withColumn("state", F.when(F.col("is_current"), "current").otherwise("closed")))
-        name = f"{i:06d}"
-        tables.write_batch(folded, steps, name, partition_by=["state"])
-        current = tables.read_store(
-            spark, f"{steps}/state=current/{tables.BATCH_COLUMN}={name}", schemas.PRODUCT_VERSIONS)
+        folded.write.partitionBy("state").parquet(f"{steps}/step={i:06d}")
+        current = tables.read_store(spark, f"{steps}/step={i:06d}/state=current",
+                                    schemas.PRODUCT_VERSIONS)
     closed = stored.where(~F.coalesce(F.col("is_current"), F.lit(False)))
     if days:
-        closed = closed.unionByName(spark.read.parquet(steps).where(F.col("state") == "closed")
-                                    .select(*schemas.PRODUCT_COLUMNS))
+        closed = closed.unionByName(
+            tables.read_store(spark, f"{steps}/step=*/state=closed", schemas.PRODUCT_VERSIONS))
     return closed.select(*schemas.PRODUCT_COLUMNS).unionByName(current)
 
 
