@@ -56,7 +56,9 @@ class Deployment:
     latest: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.ledger = Ledger(self.spark, self.path("ledger"), self.sources.load_ledger)
+        # A fresh root has no ledger rows of its own yet; an existing root's are read.
+        self.ledger = Ledger(self.spark, self.path("ledger"), self.sources.load_ledger,
+                             written=not self.fresh)
 
     def _read(self, name: str, schema) -> DataFrame:
         if self.fresh and name not in self.written:

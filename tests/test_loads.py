@@ -129,3 +129,16 @@ def test_gold_chain_properties(spark, sf001):
         from tests.compare import _norm, same_rows
         expected = [tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()]
         assert same_rows(rows_of_spark(got), expected) == ([], [])
+
+
+def test_scheduled_root_resumes_from_its_own_ledger(spark, sf001, tmp_path):
+    from shelfscope.plans.loads import Deployment
+    root = str(tmp_path / "deployment")
+    loads.run_chain(Deployment(spark, root, common.sources(spark, sf001)))
+    again = Deployment(spark, root, common.sources(spark, sf001))
+    before = again.silver().count()
+    loads.run_chain(again)
+    rows = again.ledger.appended().collect()
+    assert len(rows) == 10
+    assert sorted(r.total_records for r in rows)[:5] == [0] * 5
+    assert again.silver().count() == before
