@@ -21,17 +21,21 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The folder, shared by all executors, in which jobs keep intermediate tables.
 
-    Only when the session names none (a local run) is a private folder made
-    and registered as the checkpoint directory.
+    This is ``spark.checkpoint.dir``, or else the checkpoint folder already
+    set on the context.  A session on one machine that has neither gets a
+    private folder; on a cluster the executors would not see each other's
+    files there, so a session without a shared folder is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="shelfscope-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
@@ -41,6 +45,17 @@ def new_store(spark: SparkSession, name: str) -> str:
     return root
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    What follows starts from files that every executor can read: it neither
+    repeats the work above nor depends on executors that may be lost.
+    """
+    path = new_store(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet table of a tables folder, with its declared schema if given."""
