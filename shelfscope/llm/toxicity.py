@@ -134,7 +134,9 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
 
     found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
         distinct_words(F.col("text")).alias("words"), "toxic").distinct().toPandas()
-    return fit([set(w.split()) for w in found["words"]], found["toxic"].to_numpy(dtype=float))
+    shared: dict[str, str] = {}
+    texts = [{shared.setdefault(w, w) for w in words.split()} for words in found["words"]]
+    return fit(texts, found["toxic"].to_numpy(dtype=float))
 
 
 def with_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:
