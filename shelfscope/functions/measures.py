@@ -25,11 +25,24 @@ def discount_pct(price: Column | str, original: Column | str) -> Column:
     return F.when(price.isNotNull() & (original > 0), (original - price) / original * 100.0)
 
 
+def _exact(number: Column, digits: str) -> Column:
+    """A double as a decimal from its shortest text form, or NULL where that would round it."""
+    exact = number.cast("string").try_cast(f"decimal({digits})")
+    return F.when(exact.cast("double") == number, exact)
+
+
 def to_usd(amount: Column | str, rate: Column | str) -> Column:
-    """Amount times rate, exact in decimal from their shortest text forms, half up to cents."""
-    exact_amount = _col(amount).cast("string").try_cast("decimal(24,8)")
-    exact_rate = _col(rate).cast("string").try_cast("decimal(12,8)")
-    return F.round(exact_amount * exact_rate, 2).cast("double")
+    """Amount times rate, half up to cents; NULL only if one of them is.
+
+    The product is exact in decimal for amounts up to 16 digits and rates up to
+    4, or both up to 10, before the point.  Beyond that a double has no cents to
+    lose, and doubles are multiplied.
+    """
+    amount, rate = _col(amount).cast("double"), _col(rate).cast("double")
+    return F.coalesce(
+        F.round(_exact(amount, "24,8") * _exact(rate, "12,8"), 2).cast("double"),
+        F.round(_exact(amount, "18,8") * _exact(rate, "18,8"), 2).cast("double"),
+        F.round(amount * rate, 2))
 
 
 def badge_label(flags: Sequence[Column | str],

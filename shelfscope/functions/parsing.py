@@ -93,7 +93,7 @@ def parse_sales_volume(text: Column | str) -> Column:
     c = _col(text)
     first_number = F.regexp_extract(c, r"[0-9.]+", 0)
     thousands = (F.when(first_number.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"),
-                        first_number.try_cast("decimal(18,6)"))
+                        F.regexp_extract(first_number, r"^[0-9]*\.?[0-9]{0,3}", 0).try_cast("decimal(18,3)"))
                  * F.lit(1000)).try_cast("int")
     first_digits = F.regexp_extract(c, r"[0-9]+", 0)
     return (F.when(c.rlike(r"[0-9.]K"), thousands)

@@ -35,4 +35,4 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_silver(dep: Deployment, silver: DataFrame) -> None:
     """Store silver rows in a deployment, as earlier silver loads would have."""
-    dep._write_batch("silver_products", silver, "seed", partition_by=["date"])
+    dep.seed_silver(silver)

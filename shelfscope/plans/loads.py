@@ -3,8 +3,9 @@
 A deployment is a root folder holding the stored tables (silver, term and
 product dimensions, fact, reporting, aggregates, ledger) plus the tables it
 started from.  Every stage reads its mark from the ledger, processes only
-what came after it, writes a batch named after that mark (so a retry
-replaces its own output), and logs the attempt.
+what came after it, writes a batch named after that mark, and logs the
+attempt.  A stored table consists of the batches named before its stage's
+mark: what a load wrote but never logged is not read, and its retry replaces it.
 """
 
 from __future__ import annotations
@@ -53,38 +54,47 @@ class Deployment:
     fresh: bool = False
     ledger: Ledger = field(init=False)
     written: set = field(default_factory=set)
-    latest: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         # A fresh root has no ledger rows of its own yet; an existing root's are read.
         self.ledger = Ledger(self.spark, self.path("ledger"), self.sources.load_ledger,
                              written=not self.fresh)
 
-    def _read(self, name: str, schema) -> DataFrame:
-        if self.fresh and name not in self.written:
-            return self.spark.createDataFrame([], schema)
-        return tables.read_store(self.spark, self.path(name), schema)
-
     def _batches(self, name: str) -> DataFrame | None:
         if self.fresh and name not in self.written:
             return None
         return tables.read_batches(self.spark, self.path(name))
 
+    def _logged(self, name: str, stage: str) -> DataFrame | None:
+        """The stored batches whose load is in the ledger, or None if nothing is stored."""
+        rows = self._batches(name)
+        if rows is None:
+            return None
+        return rows.where(F.col(tables.BATCH_COLUMN) < F.lit(batch_name(self.ledger.mark(stage))))
+
+    def _typed(self, rows: DataFrame | None, schema) -> DataFrame:
+        if rows is None:
+            return self.spark.createDataFrame([], schema)
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
     def _write_batch(self, name: str, df: DataFrame, batch: str, **kw) -> dict:
-        stats = tables.write_batch(df, self.path(name), batch, **kw)
+        stats = tables.replace_batch(df, self.path(name), batch, **kw)
         self.written.add(name)
-        self.latest[name] = batch
         return stats
 
+    def seed_silver(self, silver: DataFrame) -> None:
+        """Store silver rows as loads before the first of this deployment would have."""
+        self._write_batch("silver_products", silver, "earlier", partition_by=["date"])
+
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     # -- stored tables -------------------------------------------------------
     def silver(self) -> DataFrame:
-        return self._read("silver_products", schemas.SILVER)
+        return self._typed(self._logged("silver_products", settings.STAGE_SILVER), schemas.SILVER)
 
     def new_terms_table(self) -> DataFrame:
-        return self._read("dim_search_term", schemas.DIM_SEARCH_TERM)
+        return self._typed(self._logged("dim_search_term", settings.STAGE_TERMS), schemas.DIM_SEARCH_TERM)
 
     def terms(self) -> DataFrame:
         known = self.sources.known_terms.select(
@@ -101,7 +111,7 @@ class Deployment:
         load's closed rows, and the latest load's current rows.
         """
         closed = self.sources.product_versions.where(~F.coalesce(F.col("is_current"), F.lit(False)))
-        stored = self._batches("dim_product")
+        stored = self._logged("dim_product", settings.STAGE_PRODUCTS)
         if stored is not None:
             closed = closed.unionByName(
                 stored.where(F.col("state") == "closed").select(*self._product_cols()))
@@ -109,11 +119,11 @@ class Deployment:
 
     def current_products(self) -> DataFrame:
         """The current versions after the latest product load (or as stored before any)."""
-        stored = self._batches("dim_product")
-        if stored is None:
+        stored = self._logged("dim_product", settings.STAGE_PRODUCTS)
+        latest = None if stored is None else stored.agg(F.max(tables.BATCH_COLUMN)).first()[0]
+        if latest is None:
             return (history.current_versions(self.sources.product_versions)
                     .select(*schemas.PRODUCT_COLUMNS))
-        latest = self.latest.get("dim_product") or stored.agg(F.max(tables.BATCH_COLUMN)).first()[0]
         return (stored.where((F.col("state") == "current") & (F.col(tables.BATCH_COLUMN) == F.lit(latest)))
                 .select(*self._product_cols()))
 
@@ -122,10 +132,10 @@ class Deployment:
         return [F.col(f.name).cast(f.dataType) for f in schemas.PRODUCT_VERSIONS.fields]
 
     def fact(self) -> DataFrame:
-        return self._read("fact_product_snapshot", schemas.FACT)
+        return self._typed(self._logged("fact_product_snapshot", settings.STAGE_FACT), schemas.FACT)
 
     def reporting(self) -> DataFrame:
-        return self._read("product_visibility_daily", schemas.REPORTING)
+        return self._typed(self._logged("product_visibility_daily", settings.STAGE_REPORTING), schemas.REPORTING)
 
     def currencies(self) -> DataFrame:
         return dimensions.currency_dimension(self.sources.currency_rates)
@@ -166,10 +176,7 @@ class Deployment:
     def _batch_rows(self, table: str, schema, name: str) -> DataFrame:
         """The rows one named batch wrote to a stored table."""
         rows = self._batches(table)
-        if rows is None:
-            return self.spark.createDataFrame([], schema)
-        return (rows.where(F.col(tables.BATCH_COLUMN) == F.lit(name))
-                .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+        return self._typed(None if rows is None else rows.where(F.col(tables.BATCH_COLUMN) == F.lit(name)), schema)
 
     def increment(self, stage: str) -> tuple[L.Mark, DataFrame]:
         mark = self.ledger.mark(stage)

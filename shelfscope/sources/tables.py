@@ -85,6 +85,19 @@ def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[
     return dict(obs.get)
 
 
+def replace_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = (),
+                  max_columns: Sequence[str] = ()) -> dict:
+    """Write one named batch into a folder of its own, in place of any earlier attempt.
+
+    A retry that puts rows into other partitions than the attempt before it
+    leaves nothing of that attempt behind.
+    """
+    observed, obs = _observed(balanced(df, list(partition_by)), max_columns)
+    (observed.write.mode("overwrite").partitionBy(*partition_by)
+     .parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"))
+    return dict(obs.get)
+
+
 def replace_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table's rows (and files) with the given rows."""
     writer = balanced(df, partition_by).write.mode("overwrite")

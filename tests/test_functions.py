@@ -96,6 +96,17 @@ def test_discount_and_dollars(spark):
     assert results(money, measures.to_usd("a", "r")) == [11.3, 0.57, 1299.99, None, None, 1.01]
 
 
+def test_dollars_of_large_amounts_and_rates(spark):
+    money = spark.createDataFrame([(2.5, 12000.0), (9.99, 12345.678), (1e17, 2.0), (1e25, 1e12), (1000.0, 1.5e-9)],
+                                  "a double, r double")
+    assert results(money, measures.to_usd("a", "r")) == [30000.0, 123333.32, 2e17, 1e25 * 1e12, 0.0]
+
+
+def test_sales_fractions_are_dropped(spark):
+    texts = spark.createDataFrame([("1.9999999K+ bought",), ("1.5K+",), (".25K",), ("2.K",), ("7K",), ("1.2.3K",)], "t string")
+    assert results(texts, parsing.parse_sales_volume("t")) == [1999, 1500, 250, 2000, 7000, None]
+
+
 def test_percent_is_exact_half_up(spark):
     df = spark.createDataFrame([(2, 3), (1, 3), (1, 8), (0, 5), (7, 7), (1, 0)], "n long, t long")
     assert results(df, measures.percent_of("n", "t")) == [66.67, 33.33, 12.5, 0.0, 100.0, None]

@@ -2,15 +2,17 @@
 
 import datetime as dt
 from collections import Counter
+from dataclasses import replace
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope import schemas, settings
+from shelfscope import schemas, session, settings
 from shelfscope.jobs import common, loads
 from shelfscope.plans import ledger as L
 from shelfscope.plans.audit import audited_write
+from shelfscope.plans.loads import Deployment
 from tests.compare import rows_of_spark
 
 
@@ -142,3 +144,63 @@ def test_scheduled_root_resumes_from_its_own_ledger(spark, sf001, tmp_path):
     assert len(rows) == 10
     assert sorted(r.total_records for r in rows)[:5] == [0] * 5
     assert again.silver().count() == before
+
+
+class Stopped(Exception):
+    """Stands for a process that ends before it can log a load."""
+
+
+def _stop_before_logging(dep, monkeypatch, load):
+    def stop(entry):
+        raise Stopped
+    with monkeypatch.context() as patch:
+        patch.setattr(dep.ledger, "append", stop)
+        with pytest.raises(Stopped):
+            load()
+
+
+def _until(sources, run):
+    """The sources as they were when only captures up to a run had landed."""
+    return replace(sources, pages=sources.pages.where(F.col("metadata.run_timestamp") <= run),
+                   csv_rows=sources.csv_rows.where(F.col("run") <= run))
+
+
+def test_retry_with_newer_captures_equals_one_clean_load(spark, sf001, monkeypatch):
+    everything = common.sources(spark, sf001)
+    before = _until(everything, "2026-02-20T00-00-00Z")
+    root = session.new_store(spark, "interrupted")
+    first = Deployment(spark, root, before, fresh=True)
+    first.load_silver()
+    _stop_before_logging(first, monkeypatch, first.load_terms)
+    _stop_before_logging(first, monkeypatch, first.load_products)
+
+    retried = Deployment(spark, root, everything)
+    clean = Deployment(spark, session.new_store(spark, "clean"), everything, fresh=True)
+    clean.load_silver()
+    retried.load_silver()
+    for dep in (retried, clean):
+        dep.load_terms()
+        dep.load_products()
+    assert Counter(rows_of_spark(retried.products())) == Counter(rows_of_spark(clean.products()))
+    assert Counter(rows_of_spark(retried.terms())) == Counter(rows_of_spark(clean.terms()))
+
+    def counts(dep):
+        return {r.stage: r.total_records for r in dep.ledger.appended().collect() if r.stage != settings.STAGE_SILVER}
+    assert counts(retried) == counts(clean)
+    assert counts(clean)[settings.STAGE_PRODUCTS] > 0
+
+
+def test_silver_retry_after_another_page_landed(spark, sf001, monkeypatch):
+    """The later page moves a listing to another day; no row of the first attempt stays."""
+    everything = common.sources(spark, sf001)
+    late = F.col("ingestion_date") > F.to_date(F.substring("metadata.run_timestamp", 1, 10))
+    dep = Deployment(spark, session.new_store(spark, "late-page"),
+                     replace(everything, pages=everything.pages.where(late), csv_rows=everything.csv_rows.limit(0)),
+                     fresh=True)
+    _stop_before_logging(dep, monkeypatch, dep.load_silver)
+    dep.sources = everything
+    dep.load_silver()
+    clean = Deployment(spark, session.new_store(spark, "clean"), everything, fresh=True)
+    clean.load_silver()
+    assert Counter(rows_of_spark(dep.silver())) == Counter(rows_of_spark(clean.silver()))
+    assert dep.silver().groupBy("asin", "search_term", "run_timestamp").count().where("count > 1").count() == 0
