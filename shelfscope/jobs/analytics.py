@@ -73,6 +73,11 @@ def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.product_catalog(_silver(spark, tables_dir))
 
 
+def badge_rank_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term and badge: how much better badged listings rank than unbadged ones beside them."""
+    return analytics.badge_rank_lift(_silver(spark, tables_dir))
+
+
 # DuckDB SQL stating what the exact jobs above return.
 _S = "WITH " + captures.SILVER_CTE
 
@@ -198,3 +203,20 @@ SELECT search_term, CAST(run_timestamp AS DATE) AS run_date, count(*) AS priced_
             THEN covar_pop(product_price_usd, CAST(keyword_rank AS DOUBLE))
                  / (stddev_pop(product_price_usd) * stddev_pop(keyword_rank)) END AS price_rank_corr
 FROM _kr WHERE run_timestamp IS NOT NULL AND product_price_usd IS NOT NULL GROUP BY 1, 2"""
+
+BADGE_RANK_LIFT_SQL = _S + """,
+_kr AS (SELECT *, row_number() OVER (PARTITION BY search_term, run_timestamp
+          ORDER BY page NULLS FIRST, page_position NULLS FIRST, asin) AS keyword_rank FROM listing_deduplication),
+_b AS (SELECT *, 'Best Seller' AS badge, is_best_seller AS badged FROM _kr
+       UNION ALL SELECT *, 'Amazon Choice', is_amazon_choice FROM _kr
+       UNION ALL SELECT *, 'Prime', is_prime FROM _kr
+       UNION ALL SELECT *, 'Climate Pledge', climate_pledge_friendly FROM _kr),
+_c AS (SELECT search_term, badge, count(*) FILTER (WHERE badged) AS n, avg(keyword_rank) FILTER (WHERE badged) AS b,
+              avg(keyword_rank) FILTER (WHERE NOT badged) AS u
+       FROM _b WHERE search_term IS NOT NULL AND run_timestamp IS NOT NULL
+       GROUP BY search_term, run_timestamp, badge HAVING b IS NOT NULL AND u IS NOT NULL)
+SELECT search_term, badge, count(*) AS captures, CAST(sum(n) AS BIGINT) AS badged_listings, avg(b) AS mean_rank_badged,
+       avg(u) AS mean_rank_unbadged, avg(u) - avg(b) AS rank_lift,
+       avg(u) - avg(b) - 1.96 * stddev_samp(u - b) / sqrt(count(*)) AS ci_low,
+       avg(u) - avg(b) + 1.96 * stddev_samp(u - b) / sqrt(count(*)) AS ci_high
+FROM _c GROUP BY 1, 2"""

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope import settings
 from shelfscope.functions import measures, parsing
 from shelfscope.operators import listings as listing_ops
+from shelfscope.operators.facts import FLAGS_IN_LISTINGS
 
 def run_date() -> "F.Column":
     return F.to_date("run_timestamp").alias("run_date")
@@ -176,6 +178,34 @@ def price_rank_correlation(converted: DataFrame) -> DataFrame:
                      F.stddev_pop(price) * F.stddev_pop(rank)).alias("price_rank_corr"))
 
 
+def badge_rank_lift(silver: DataFrame) -> DataFrame:
+    """Per (term, badge): how much better badged listings rank than unbadged ones beside them.
+
+    Ranks are compared within each capture, and only in captures that hold
+    both kinds, so that terms with long result lists don't distort the mean.
+    The interval covers the mean lift with 95 % confidence; it is NULL for a
+    single capture.
+    """
+    badges = F.array(*[F.struct(F.lit(label).alias("badge"), F.coalesce(F.col(flag), F.lit(False)).alias("badged"))
+                       for flag, (_, label) in zip(FLAGS_IN_LISTINGS, settings.BADGE_LABELS)])
+    rows = with_run(listing_ops.keyword_rank(silver)).where(F.col("search_term").isNotNull())
+    captures = (rows.select("search_term", "run_timestamp", "keyword_rank", F.inline(badges))
+                .groupBy("search_term", "run_timestamp", "badge").agg(
+                    F.count_if("badged").alias("badged_listings"),
+                    F.avg(F.when(F.col("badged"), F.col("keyword_rank"))).alias("badged_rank"),
+                    F.avg(F.when(~F.col("badged"), F.col("keyword_rank"))).alias("unbadged_rank"))
+                .where("badged_rank is not null and unbadged_rank is not null"))
+    lifts = captures.groupBy("search_term", "badge").agg(
+        F.count(F.lit(1)).alias("captures"), F.sum("badged_listings").alias("badged_listings"),
+        F.avg("badged_rank").alias("mean_rank_badged"), F.avg("unbadged_rank").alias("mean_rank_unbadged"),
+        F.stddev_samp(F.col("unbadged_rank") - F.col("badged_rank")).alias("spread"))
+    lift = F.col("mean_rank_unbadged") - F.col("mean_rank_badged")
+    margin = 1.96 * F.col("spread") / F.sqrt("captures")
+    return lifts.select("search_term", "badge", "captures", "badged_listings", "mean_rank_badged",
+                        "mean_rank_unbadged", lift.alias("rank_lift"), (lift - margin).alias("ci_low"),
+                        (lift + margin).alias("ci_high"))
+
+
 def keyword_rank_movers(silver: DataFrame) -> DataFrame:
     """Per (term, asin, run day): best rank across all pages that day and its change since
     the product's previous day under the term (positive = moved up)."""
