@@ -83,10 +83,15 @@ def date_dimension(spark: SparkSession, tables_dir: str, start: dt.date = settin
 
 
 def badge_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All combinations of the four badge flags with label and stable key."""
+    """All combinations of the four badge flags with label and stable key.
+
+    Fails if a captured page shows a combination without a row.
+    """
     dep = common.deployment(spark, tables_dir, "dim-badge")
     tables.replace_rows(dimensions.badge_dimension(spark), dep.path("dim_badge_flags"))
-    return tables.read_store(spark, dep.path("dim_badge_flags"), schemas.DIM_BADGE)
+    badges = tables.read_store(spark, dep.path("dim_badge_flags"), schemas.DIM_BADGE)
+    dimensions.check_badges(badges, reshape.flatten_api_pages(dep.sources.pages), facts.FLAGS_IN_LISTINGS)
+    return badges
 
 
 def currency_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

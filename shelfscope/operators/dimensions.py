@@ -30,6 +30,21 @@ def badge_dimension(spark: SparkSession) -> DataFrame:
                          label.alias("badge_combination"))
 
 
+def check_badges(badges: DataFrame, listings: DataFrame, listing_flags: list[str]) -> None:
+    """Fail if listings show a combination of badge flags that has no row in the dimension.
+
+    Their rows would silently drop out of every report joined with it.
+    ``listing_flags`` names the flags in the order of the dimension; a missing
+    flag counts as false.
+    """
+    flags = [name for name, _ in settings.BADGE_LABELS]
+    seen = listings.select(*[F.coalesce(F.col(c).cast("boolean"), F.lit(False)).alias(f)
+                             for c, f in zip(listing_flags, flags)]).distinct()
+    missing = seen.join(badges, flags, "left_anti").first()
+    if missing is not None:
+        raise ValueError(f"the badge dimension lacks the combination {missing.asDict()}")
+
+
 def badge_key_of(flag_columns: list[str]) -> "F.Column":
     """The badge dimension key of a row's flags, without a lookup join."""
     return keys.label_key(measures.badge_label(flag_columns))
