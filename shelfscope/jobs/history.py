@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope import schemas, session, settings
@@ -42,13 +42,14 @@ def validity_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_history_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load of the product history from all silver rows; stored history ignored."""
     dep = common.deployment(spark, tables_dir, "product-history-initial")
-    built = history.initial_history(captures.silver_rows(spark, tables_dir))
+    seen = Observation()
+    silver = captures.silver_rows(spark, tables_dir).observe(seen, F.max("run_timestamp").alias("latest"))
+    built = history.initial_history(silver)
     path = dep.path("dim_product")
 
     def write() -> dict:
         stats = tables.write_batch(built, path, "initial")
-        return {"rows": stats["rows"], "max_run_timestamp":
-                built.agg(F.max("valid_from")).first()[0]}
+        return {"rows": stats["rows"], "max_run_timestamp": seen.get["latest"]}
     audited_write(dep.ledger, settings.STAGE_PRODUCTS, write, L.Mark(None, None))
     return tables.read_store(spark, path, schemas.PRODUCT_VERSIONS)
 
@@ -56,7 +57,7 @@ def product_history_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold the new silver rows into the stored product history; the whole history after."""
     dep = common.deployment(spark, tables_dir, "product-history-load")
-    common.seed_silver(dep, captures.silver_rows(spark, tables_dir))
+    dep.seed_unprocessed([settings.STAGE_PRODUCTS])
     return dep.load_products()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,15 +114,16 @@ def new_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.new_terms(captures.silver_rows(spark, tables_dir), known)
 
 
-def _seeded(spark: SparkSession, tables_dir: str, name: str):
+def _seeded(spark: SparkSession, tables_dir: str, name: str, stages: Sequence[str]):
+    """A deployment with the silver rows that the stages have yet to process."""
     dep = common.deployment(spark, tables_dir, name)
-    common.seed_silver(dep, captures.silver_rows(spark, tables_dir))
+    dep.seed_unprocessed(stages)
     return dep
 
 
 def search_term_dimension_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append newly seen terms to the term dimension and log the load."""
-    return _seeded(spark, tables_dir, "term-load").load_terms()
+    return _seeded(spark, tables_dir, "term-load", [settings.STAGE_TERMS]).load_terms()
 
 
 def usd_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +139,7 @@ def usd_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- gold chain -----------------------------------------------------------------
 
 def _through_fact(spark: SparkSession, tables_dir: str, name: str):
-    dep = _seeded(spark, tables_dir, name)
+    dep = _seeded(spark, tables_dir, name, [settings.STAGE_TERMS, settings.STAGE_PRODUCTS, settings.STAGE_FACT])
     dep.load_terms()
     dep.load_products()
     fact = dep.load_fact()
@@ -169,13 +171,13 @@ def product_visibility_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_visibility_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily keyword report over all reporting rows, rebuilt in full."""
     dep, _, _ = _through_reporting(spark, tables_dir, "keyword-daily")
-    return dep.rebuild_aggregates()[0].select(*metrics.KEYWORD_DAILY_COLUMNS)
+    return dep.rebuild_keyword_report().select(*metrics.KEYWORD_DAILY_COLUMNS)
 
 
 def badge_performance_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily badge report over all reporting rows, rebuilt in full."""
     dep, _, _ = _through_reporting(spark, tables_dir, "badge-daily")
-    return dep.rebuild_aggregates()[1].select(*metrics.BADGE_DAILY_COLUMNS)
+    return dep.rebuild_badge_report().select(*metrics.BADGE_DAILY_COLUMNS)
 
 
 def reporting_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,19 +204,19 @@ def run_chain(dep) -> None:
     dep.load_fact()
     rows, batch = dep.load_reporting()
     dep.export_reporting(rows, batch)
-    dep.rebuild_aggregates()
+    dep.rebuild_keyword_report()
+    dep.rebuild_badge_report()
 
 
 def incremental_aggregate_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword daily report kept current by recomputing only the dates a batch touches."""
     dep, rows, _ = _through_reporting(spark, tables_dir, "incremental-aggregate")
     split = F.lit(dt.datetime(2026, 2, 15))
-    target = dep.path("agg_keyword_visibility_daily")
     first = rows.where(F.col("snapshot_timestamp") < split)
     second = rows.where(~(F.col("snapshot_timestamp") < split))
-    metrics.refresh_touched_dates(dep.spark, first, first, target)
-    metrics.refresh_touched_dates(dep.spark, second, rows, target)
-    return spark.read.parquet(target).select(*metrics.KEYWORD_DAILY_COLUMNS)
+    dep.refresh_keyword_report(first, first)
+    dep.refresh_keyword_report(second, rows)
+    return dep.refreshed_keyword_report()
 
 
 # -- scheduled silver loads and storage ----------------------------------------

@@ -82,23 +82,27 @@ def star_join(fact: DataFrame, products: DataFrame, terms: DataFrame, dates: Dat
     terms grow with the data and are left to the planner.
     """
     resolved = (fact
-                .join(products.select("product_key").distinct(), "product_key", "left_semi")
-                .join(terms.select("search_key").distinct(), "search_key", "left_semi")
+                .join(products.select("product_key"), "product_key", "left_semi")
+                .join(terms.select("search_key"), "search_key", "left_semi")
                 .join(F.broadcast(dates.select("date_key")), "date_key", "left_semi")
                 .join(F.broadcast(badges.select("badge_key")), "badge_key", "left_semi"))
     return resolved.select(*FACT_COLUMNS)
 
 
-def reporting_rows(star: DataFrame, products: DataFrame, terms: DataFrame, dates: DataFrame,
+def reporting_rows(fact: DataFrame, products: DataFrame, terms: DataFrame, dates: DataFrame,
                    badges: DataFrame) -> DataFrame:
-    """Wide reporting rows: fact measures with term, product, badge and calendar attributes."""
+    """Fact measures with term, product, badge and calendar attributes.
+
+    A fact row of which one of these keys has no dimension row is left out, as
+    in ``star_join``; a single join to each dimension does both.
+    """
     term_names = unique_terms(terms).select("search_key", "search_term")
     titles = (products.groupBy("product_key")
               .agg(F.min("product_title").alias("product_title")))
     calendar = dates.drop("day_of_week", "day_of_year")
     badge_cols = badges.select("badge_key", "badge_combination", "is_best_seller",
                                "is_amazon_choice", "is_prime", "climate_pledge")
-    wide = (star
+    wide = (fact
             .join(term_names, "search_key", "inner")
             .join(titles, "product_key", "inner")
             .join(F.broadcast(badge_cols), "badge_key", "inner")

@@ -10,15 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope import schemas
 from shelfscope.functions.measures import percent_of
 
-KEYWORD_DAILY_COLUMNS = [
-    "date", "search_term", "total_products", "avg_price_usd", "min_price_usd", "max_price_usd",
-    "avg_original_price_usd", "avg_discount_pct", "avg_rating", "avg_num_ratings",
-    "avg_sales_volume", "best_seller_products", "amazon_choice_products", "prime_products",
-    "climate_pledge_products", "pct_best_seller", "pct_amazon_choice", "pct_prime",
-    "pct_climate_pledge", "page_1_products", "pct_page_1", "top_10_products", "pct_top_10",
-]
+KEYWORD_DAILY_COLUMNS = [f.name for f in schemas.KEYWORD_DAILY.fields]
 
 BADGE_DAILY_COLUMNS = [
     "date", "is_best_seller", "is_amazon_choice", "is_prime", "climate_pledge", "total_products",
@@ -87,26 +82,3 @@ def badge_performance_daily(reporting: DataFrame) -> DataFrame:
         "pct_page_1": percent_of("page_1_products", "total_products"),
         "pct_top_10": percent_of("top_10_products", "total_products"),
     }).select(*BADGE_DAILY_COLUMNS)
-
-
-def refresh_touched_dates(spark, batch: DataFrame, all_rows: DataFrame, path: str) -> None:
-    """Recompute the keyword report for the dates present in a batch, from all rows of those dates.
-
-    The report is stored partitioned by date and only the touched date
-    partitions are replaced (dynamic partition overwrite); other dates stay.
-    """
-    touched = batch.select("date").distinct()
-    rows = all_rows.join(touched, "date", "left_semi")
-    report = keyword_visibility_daily(rows)
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
-
-
-KEYWORD_DAILY_SCHEMA = (
-    "date date, search_term string, total_products bigint, avg_price_usd double, "
-    "min_price_usd double, max_price_usd double, avg_original_price_usd double, "
-    "avg_discount_pct double, avg_rating double, avg_num_ratings double, avg_sales_volume double, "
-    "best_seller_products bigint, amazon_choice_products bigint, prime_products bigint, "
-    "climate_pledge_products bigint, pct_best_seller double, pct_amazon_choice double, "
-    "pct_prime double, pct_climate_pledge double, page_1_products bigint, pct_page_1 double, "
-    "top_10_products bigint, pct_top_10 double")

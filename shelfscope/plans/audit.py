@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +28,7 @@ class Ledger:
     path: str
     earlier: DataFrame | None = None
     written: bool = False
-    _marks: dict = field(default_factory=dict)
+    _marks: dict | None = None
 
     def rows(self) -> DataFrame:
         if not self.written:
@@ -38,15 +38,16 @@ class Ledger:
         return own if self.earlier is None else self.earlier.unionByName(own)
 
     def mark(self, stage: str) -> L.Mark:
-        """The stage's mark, read once per ledger change."""
-        if stage not in self._marks:
-            self._marks[stage] = L.stage_mark(self.rows(), stage)
-        return self._marks[stage]
+        """The stage's mark; those of all stages are read together, once per ledger change."""
+        if self._marks is None:
+            self._marks = {r["stage"]: L.Mark(r["mark_ts"], r["mark_date"])
+                           for r in L.high_water_marks(self.rows()).collect()}
+        return self._marks.get(stage, L.Mark(None, None))
 
     def append(self, entry: DataFrame) -> None:
         entry.coalesce(1).write.mode("append").parquet(self.path)
         self.written = True
-        self._marks.clear()
+        self._marks = None
 
     def appended(self) -> DataFrame:
         if not self.written:

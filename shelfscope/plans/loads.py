@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -86,6 +87,16 @@ class Deployment:
         """Store silver rows as loads before the first of this deployment would have."""
         self._write_batch("silver_products", silver, "earlier", partition_by=["date"])
 
+    def seed_unprocessed(self, stages: Sequence[str]) -> None:
+        """Store the silver rows that at least one of the stages has yet to process.
+
+        Deduplication and ranking never cross runs, so leaving out the runs up
+        to the least mark changes none of the rows kept.
+        """
+        marks = [self.ledger.mark(stage) for stage in stages]
+        least = None if any(m.ts is None for m in marks) else min(m.ts for m in marks)
+        self.seed_silver(self.silver_after(L.Mark(least, None)))
+
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
@@ -148,20 +159,23 @@ class Deployment:
 
     # -- stages ----------------------------------------------------------------
     def silver_batch(self) -> tuple[L.Mark, str, DataFrame]:
-        """The silver rows of every run after the silver mark, and the batch's name.
+        """The silver rows of every run after the silver mark, and the batch's name."""
+        mark = self.ledger.mark(settings.STAGE_SILVER)
+        return mark, batch_name(mark), self.silver_after(mark)
+
+    def silver_after(self, mark: L.Mark) -> DataFrame:
+        """The captures of every run after a mark as silver rows.
 
         Whole runs pass the mark together, so deduplication and ranking, which
         group by run, see every capture complete.
         """
-        mark = self.ledger.mark(settings.STAGE_SILVER)
         pages, csv_rows = self.sources.pages, self.sources.csv_rows
         if mark.ts is not None:
             pages = pages.where(parsing.run_text_after("metadata.run_timestamp", mark.ts))
             csv_rows = csv_rows.where(parsing.run_text_after("run", mark.ts))
         raw = reshape.union_sources(reshape.flatten_api_pages(pages), csv_rows)
         typed = cleaning.listing_defaults(raw).where(F.col("run_timestamp").isNotNull())
-        new = L.after_mark(typed, mark, day_column=None)
-        return mark, batch_name(mark), listings.silver_from_clean(new)
+        return listings.silver_from_clean(L.after_mark(typed, mark, day_column=None))
 
     def write_silver(self, name: str, batch: DataFrame) -> dict:
         return self._write_batch("silver_products", batch, name, partition_by=["date"],
@@ -230,9 +244,15 @@ class Deployment:
         return self.products()
 
     def load_fact(self) -> DataFrame:
-        """Build and append the snapshot fact for the increment."""
+        """Build and append the snapshot fact for the increment.
+
+        Versions that ended by the mark were in force at none of its runs.
+        """
         mark, inc = self.increment(settings.STAGE_FACT)
-        fact = facts.snapshot_fact(inc, self.products(), self.terms(), self.currencies(),
+        versions = self.products()
+        if mark.ts is not None:
+            versions = versions.where(F.col("valid_upto").isNull() | (F.col("valid_upto") > F.lit(mark.ts)))
+        fact = facts.snapshot_fact(inc, versions, self.terms(), self.currencies(),
                                    self.calendar_start, self.calendar_end)
         name = batch_name(mark)
 
@@ -248,14 +268,12 @@ class Deployment:
     def load_reporting(self) -> tuple[DataFrame, str]:
         """Append the reporting rows of resolved facts after the reporting mark."""
         mark = self.ledger.mark(settings.STAGE_REPORTING)
-        star = facts.star_join(self.fact(), self.products(), self.terms(), self.dates(),
-                               self.badges())
-        new = L.after_mark(star, mark, ts_column="snapshot_timestamp", day_column="snapshot_date")
+        new = L.after_mark(self.fact(), mark, ts_column="snapshot_timestamp", day_column="snapshot_date")
         rows = facts.reporting_rows(new, self.products(), self.terms(), self.dates(), self.badges())
         name = batch_name(mark)
 
         def write() -> dict:
-            stats = self._write_batch("product_visibility_daily", rows, name,
+            stats = self._write_batch("product_visibility_daily", rows, name, partition_by=["date"],
                                        max_columns=["snapshot_timestamp"])
             stats["max_run_timestamp"] = stats.get("max_snapshot_timestamp")
             return stats
@@ -265,10 +283,28 @@ class Deployment:
     def export_reporting(self, batch: DataFrame, name: str) -> tuple[str, list[str]]:
         return tables.export_parquet(batch, self.path("export/product_visibility_daily"), name)
 
-    def rebuild_aggregates(self) -> tuple[DataFrame, DataFrame]:
-        """Replace both daily aggregate tables from all reporting rows."""
-        reporting = self.reporting()
-        kw, bd = self.path("agg_keyword_visibility_daily"), self.path("agg_badge_performance_daily")
-        tables.replace_rows(metrics.keyword_visibility_daily(reporting), kw)
-        tables.replace_rows(metrics.badge_performance_daily(reporting), bd)
-        return self.spark.read.parquet(kw), self.spark.read.parquet(bd)
+    def rebuild_keyword_report(self) -> DataFrame:
+        """Replace the daily keyword report from all reporting rows."""
+        return self._rebuild("agg_keyword_visibility_daily", metrics.keyword_visibility_daily)
+
+    def rebuild_badge_report(self) -> DataFrame:
+        """Replace the daily badge report from all reporting rows."""
+        return self._rebuild("agg_badge_performance_daily", metrics.badge_performance_daily)
+
+    def _rebuild(self, name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        tables.replace_rows(report(self.reporting()), self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
+    def refresh_keyword_report(self, batch: DataFrame, reporting: DataFrame) -> None:
+        """Recompute the daily keyword report for the days of a batch, from all their reporting rows.
+
+        The days, at most as many as the calendar has, enter the filter as
+        literals, so only their partitions of the reporting rows are read, and
+        only their partitions of the report are replaced.
+        """
+        days = [r["date"] for r in batch.select("date").distinct().collect()]
+        report = metrics.keyword_visibility_daily(reporting.where(F.col("date").isin(days)))
+        tables.replace_partitions(report, self.path("agg_keyword_visibility_by_day"), ["date"])
+
+    def refreshed_keyword_report(self) -> DataFrame:
+        return tables.read_store(self.spark, self.path("agg_keyword_visibility_by_day"), schemas.KEYWORD_DAILY)

@@ -130,6 +130,16 @@ REPORTING = struct(
 )
 REPORTING_COLUMNS = [f.name for f in REPORTING.fields]
 
+KEYWORD_DAILY = struct(
+    ("date", DATE), ("search_term", S), ("total_products", L), ("avg_price_usd", D),
+    ("min_price_usd", D), ("max_price_usd", D), ("avg_original_price_usd", D),
+    ("avg_discount_pct", D), ("avg_rating", D), ("avg_num_ratings", D), ("avg_sales_volume", D),
+    ("best_seller_products", L), ("amazon_choice_products", L), ("prime_products", L),
+    ("climate_pledge_products", L), ("pct_best_seller", D), ("pct_amazon_choice", D),
+    ("pct_prime", D), ("pct_climate_pledge", D), ("page_1_products", L), ("pct_page_1", D),
+    ("top_10_products", L), ("pct_top_10", D),
+)
+
 
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema as SQL DDL text."""

@@ -40,7 +40,7 @@ def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The latest emitted version of each (date, term) group."""
     versions = tables.read_batches(spark, output)
     if versions is None:
-        return spark.createDataFrame([], metrics.KEYWORD_DAILY_SCHEMA)
+        return spark.createDataFrame([], schemas.KEYWORD_DAILY)
     latest = Window.partitionBy("date", "search_term").orderBy(F.col(tables.BATCH_COLUMN).desc())
     return (versions.withColumn("_v", F.row_number().over(latest)).where(F.col("_v") == 1)
             .select(*metrics.KEYWORD_DAILY_COLUMNS))

@@ -121,7 +121,7 @@ def test_gold_chain_properties(spark, sf001):
     reporting, batch = dep.load_reporting()
     star = loads.facts.star_join(dep.fact(), dep.products(), terms, dep.dates(), dep.badges())
     assert reporting.count() == star.count() > 0
-    keyword, badge = dep.rebuild_aggregates()
+    keyword, badge = dep.rebuild_keyword_report(), dep.rebuild_badge_report()
     folder, files = dep.export_reporting(reporting, batch)
     assert files and all(f.endswith(".parquet") for f in files)
     con = duckdb.connect()
