@@ -8,7 +8,9 @@ opened.  Schemas are declared, so no inference pass runs.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 from shelfscope import schemas
 from shelfscope.operators import reshape
 
+BROKEN_LINE = "broken_line"
 PAGE_LINE_SCHEMA = schemas.struct(*[(f.name, f.dataType) for f in schemas.SEARCH_PAGE_LINE.fields],
                                   ("ingestion_date", schemas.DATE))
 
-# Header checked against the declared names; quotes doubled inside quoted fields;
+# Header checked against the given names; quotes doubled inside quoted fields;
 # only an unquoted empty field is NULL (the null marker is a character that
 # never occurs in text), so a quoted empty field stays empty text.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
@@ -28,15 +31,59 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"
 
 
 def read_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Line-delimited JSON result pages under landing-day folders, as nested rows."""
-    pages = spark.read.schema(PAGE_LINE_SCHEMA).option("mode", "PERMISSIVE").json(root)
+    """Line-delimited JSON result pages under landing-day folders, as nested rows.
+
+    A line that is not readable JSON stops the read; ``read_page_lines`` sets
+    such lines aside instead.
+    """
+    pages = spark.read.schema(PAGE_LINE_SCHEMA).option("mode", "FAILFAST").json(root)
     return pages.select("ingestion_date", "metadata", "data")
 
 
-def read_csv_listings(spark: SparkSession, root: str) -> DataFrame:
-    """CSV listing rows with a header, quoted fields and embedded newlines, all text."""
-    rows = spark.read.schema(schemas.LISTING_ROWS).options(**CSV_OPTIONS).csv(root)
-    return rows.select(*[f.name for f in schemas.LISTING_ROWS.fields])
+def read_page_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed JSON line: its page, or its text in ``broken_line`` if it is not readable."""
+    schema = schemas.struct(*[(f.name, f.dataType) for f in PAGE_LINE_SCHEMA.fields],
+                            (BROKEN_LINE, schemas.S))
+    lines = (spark.read.schema(schema).option("mode", "PERMISSIVE")
+             .option("columnNameOfCorruptRecord", BROKEN_LINE).json(root))
+    return lines.select("ingestion_date", "metadata", "data", BROKEN_LINE)
+
+
+def csv_headers(spark: SparkSession, root: str, start: dt.date | None = None,
+                end: dt.date | None = None) -> dict[tuple[str, ...], list[str]]:
+    """The different headers of the CSV files landed between two days, with the files of each."""
+    lines = (spark.read.schema("line string, ingestion_date date")
+             .options(sep="\u0001", quote="", header="false").csv(root))
+    starts = (landed_between(lines, start, end).where("_metadata.file_block_start = 0")
+              .select("line", F.col("_metadata.file_path").alias("file"),
+                      F.monotonically_increasing_id().alias("place")))
+    first = starts.groupBy("file").agg(F.min_by("line", "place").alias("header"))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in first.orderBy("file").collect():
+        header = tuple(next(csv.reader([row["header"]])))
+        files.setdefault(header, []).append(unquote(row["file"]))
+    return files
+
+
+def read_csv_listings(spark: SparkSession, root: str, start: dt.date | None = None,
+                      end: dt.date | None = None) -> DataFrame:
+    """CSV listing rows with quoted fields and embedded newlines, all text.
+
+    Values are matched to columns by the header of their own file, so files
+    may differ in the order and number of their columns.  A column that a file
+    lacks is NULL and one that is not declared is left out.
+    """
+    wanted = schemas.LISTING_TEXT.fieldNames()
+    out = None
+    for header, files in csv_headers(spark, root, start, end).items():
+        schema = schemas.struct(*[(name, schemas.S) for name in header], ("ingestion_date", schemas.DATE))
+        rows = spark.read.schema(schema).options(**CSV_OPTIONS, basePath=root).csv(files)
+        part = rows.select(*[F.col(c) if c in header else F.lit(None).cast("string").alias(c) for c in wanted],
+                           "ingestion_date")
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], schemas.LISTING_ROWS)
+    return landed_between(out, start, end)
 
 
 def landed_between(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
@@ -53,5 +100,5 @@ def read_landed(spark: SparkSession, api_root: str, csv_root: str, start: dt.dat
                 end: dt.date | None = None) -> DataFrame:
     """Both sources conformed to text, only the landing days in range."""
     pages = landed_between(read_api_pages(spark, api_root), start, end)
-    rows = landed_between(read_csv_listings(spark, csv_root), start, end)
+    rows = read_csv_listings(spark, csv_root, start, end)
     return reshape.union_sources(reshape.flatten_api_pages(pages), rows)
