@@ -157,6 +157,16 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.star_join(fact, dep.products(), dep.terms(), dep.dates(), dep.badges())
 
 
+def dimension_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the new fact rows that each dimension fails to resolve and that reports would miss.
+
+    Fails if a captured page shows a badge combination without a dimension row.
+    """
+    dep, fact = _through_fact(spark, tables_dir, "coverage")
+    dimensions.check_badges(dep.badges(), reshape.flatten_api_pages(dep.sources.pages), facts.FLAGS_IN_LISTINGS)
+    return facts.unresolved_keys(fact, dep.products(), dep.terms(), dep.dates(), dep.badges(), dep.currencies())
+
+
 def _through_reporting(spark: SparkSession, tables_dir: str, name: str):
     dep, _ = _through_fact(spark, tables_dir, name)
     rows, batch = dep.load_reporting()

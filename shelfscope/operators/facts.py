@@ -108,3 +108,27 @@ def reporting_rows(fact: DataFrame, products: DataFrame, terms: DataFrame, dates
             .join(F.broadcast(badge_cols), "badge_key", "inner")
             .join(F.broadcast(calendar), "date_key", "inner"))
     return wide.select(*REPORTING_COLUMNS)
+
+
+def unresolved_keys(fact: DataFrame, products: DataFrame, terms: DataFrame, dates: DataFrame,
+                    badges: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Per snapshot day and dimension: fact rows, and those whose key has no dimension row.
+
+    The dimension ``any`` counts the rows that ``star_join`` leaves out; the
+    currency plays no part there.
+    """
+    found = fact
+    for dimension, key, small in ((products, "product_key", False), (terms, "search_key", False),
+                                  (dates, "date_key", True), (badges, "badge_key", True),
+                                  (currencies, "currency_key", True)):
+        known = dimension.select(key).distinct().withColumn(f"_{key}", F.lit(True))
+        found = found.join(F.broadcast(known) if small else known, key, "left")
+    missing = {"product": F.col("_product_key").isNull(), "search_term": F.col("_search_key").isNull(),
+               "date": F.col("_date_key").isNull(), "badge": F.col("_badge_key").isNull()}
+    missing["any"] = missing["product"] | missing["search_term"] | missing["date"] | missing["badge"]
+    missing["currency"] = F.col("_currency_key").isNull()
+    daily = found.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("fact_rows"), *[F.count_if(cond).alias(name) for name, cond in missing.items()])
+    return daily.select("snapshot_date", "fact_rows", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("unresolved_rows")) for name in missing]))).select(
+            "snapshot_date", "dimension", "fact_rows", "unresolved_rows")

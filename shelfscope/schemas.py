@@ -99,6 +99,8 @@ DIM_BADGE = struct(
     ("climate_pledge", B), ("badge_combination", S),
 )
 
+PRODUCT_REGISTER = struct(("asin", S), ("brand", S), ("seller", S))
+
 LOAD_LEDGER = struct(
     ("stage", S), ("layer", S), ("status", S), ("logged_at", TS), ("mark_date", DATE),
     ("total_records", L),
