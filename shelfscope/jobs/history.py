@@ -58,7 +58,8 @@ def product_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold the new silver rows into the stored product history; the whole history after."""
     dep = common.deployment(spark, tables_dir, "product-history-load")
     dep.seed_unprocessed([settings.STAGE_PRODUCTS])
-    return dep.load_products()
+    dep.load_products()
+    return dep.products()
 
 
 def current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

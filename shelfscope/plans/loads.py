@@ -29,6 +29,16 @@ from shelfscope.sources import tables
 log = logging.getLogger(__name__)
 
 
+# The tables written batch by batch; product versions are stored apart by state.
+STORED = {
+    "silver_products": schemas.SILVER,
+    "dim_search_term": schemas.DIM_SEARCH_TERM,
+    "dim_product": schemas.struct(*[(f.name, f.dataType) for f in schemas.PRODUCT_VERSIONS.fields], ("state", schemas.S)),
+    "fact_product_snapshot": schemas.FACT,
+    "product_visibility_daily": schemas.REPORTING,
+}
+
+
 def batch_name(mark: L.Mark) -> str:
     """Name of a batch: the mark it starts from (all zeros without one), sortable by time."""
     return "from-00000000T000000" if mark.ts is None else mark.ts.strftime("from-%Y%m%dT%H%M%S")
@@ -64,7 +74,7 @@ class Deployment:
     def _batches(self, name: str) -> DataFrame | None:
         if self.fresh and name not in self.written:
             return None
-        return tables.read_batches(self.spark, self.path(name))
+        return tables.read_batches(self.spark, self.path(name), STORED[name])
 
     def _logged(self, name: str, stage: str) -> DataFrame | None:
         """The stored batches whose load is in the ledger, or None if nothing is stored."""
@@ -79,7 +89,7 @@ class Deployment:
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def _write_batch(self, name: str, df: DataFrame, batch: str, **kw) -> dict:
-        stats = tables.replace_batch(df, self.path(name), batch, **kw)
+        stats = tables.replace_batch(self._typed(df, STORED[name]), self.path(name), batch, **kw)
         self.written.add(name)
         return stats
 
@@ -202,14 +212,14 @@ class Deployment:
         mark, inc = self.increment(settings.STAGE_TERMS)
         known = self.terms()
         new = dimensions.term_dimension_rows(dimensions.new_terms(inc, known))
-        clash = new.join(known.select("search_key"), "search_key", "left_semi").limit(1).count()
-        if clash:
-            raise ValueError("a new search term key equals a stored key")
         name = batch_name(mark)
         stats_of_inc = inc.agg(F.max("run_timestamp").alias("ts")).first()
 
         def write() -> dict:
             stats = self._write_batch("dim_search_term", new, name)
+            added = self._batch_rows("dim_search_term", schemas.DIM_SEARCH_TERM, name)
+            if added.join(known.select("search_key"), "search_key", "left_semi").first() is not None:
+                raise ValueError("a new search term key equals a stored key")
             stats["max_run_timestamp"] = stats_of_inc["ts"]
             if not stats.get("rows"):
                 stats["rows"] = 0
@@ -217,7 +227,7 @@ class Deployment:
         audited_write(self.ledger, settings.STAGE_TERMS, write, mark)
         return self._batch_rows("dim_search_term", schemas.DIM_SEARCH_TERM, name)
 
-    def load_products(self) -> DataFrame:
+    def load_products(self) -> None:
         """Fold the increment into the current versions, in one write.
 
         Only current versions take part in a load (closed ones never change),
@@ -241,7 +251,6 @@ class Deployment:
             self._write_batch("dim_product", counted, name, partition_by=["state"])
             return {"rows": obs.get["rows"], "max_run_timestamp": latest_run}
         audited_write(self.ledger, settings.STAGE_PRODUCTS, write, mark)
-        return self.products()
 
     def load_fact(self) -> DataFrame:
         """Build and append the snapshot fact for the increment.
@@ -295,16 +304,20 @@ class Deployment:
         tables.replace_rows(report(self.reporting()), self.path(name))
         return self.spark.read.parquet(self.path(name))
 
-    def refresh_keyword_report(self, batch: DataFrame, reporting: DataFrame) -> None:
-        """Recompute the daily keyword report for the days of a batch, from all their reporting rows.
+    @staticmethod
+    def touched_keyword_report(batch: DataFrame, reporting: DataFrame) -> DataFrame:
+        """The daily keyword report for the days of a batch, from all their reporting rows.
 
         The days, at most as many as the calendar has, enter the filter as
-        literals, so only their partitions of the reporting rows are read, and
-        only their partitions of the report are replaced.
+        literals, so only their partitions of the reporting rows are read.
         """
         days = [r["date"] for r in batch.select("date").distinct().collect()]
-        report = metrics.keyword_visibility_daily(reporting.where(F.col("date").isin(days)))
-        tables.replace_partitions(report, self.path("agg_keyword_visibility_by_day"), ["date"])
+        return metrics.keyword_visibility_daily(reporting.where(F.col("date").isin(days)))
+
+    def refresh_keyword_report(self, batch: DataFrame, reporting: DataFrame) -> None:
+        """Recompute the days of a batch in the daily keyword report; other days stay."""
+        tables.replace_partitions(self.touched_keyword_report(batch, reporting),
+                                  self.path("agg_keyword_visibility_by_day"), ["date"])
 
     def refreshed_keyword_report(self) -> DataFrame:
         return tables.read_store(self.spark, self.path("agg_keyword_visibility_by_day"), schemas.KEYWORD_DAILY)

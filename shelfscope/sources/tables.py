@@ -30,10 +30,16 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """A batch-partitioned stored table with its batch column, or None if never written."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A batch-partitioned stored table with its batch column, or None if never written.
+
+    With its declared schema no file has to be opened to plan the read.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())]))
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err) \
                 and "UNABLE_TO_INFER_SCHEMA" not in str(err):

@@ -6,11 +6,13 @@ import io
 import os
 import re
 
+from pyspark.sql import functions as F
 
 from shelfscope import schemas
 from shelfscope.jobs import captures, common
 from shelfscope.operators import facts, history
 from shelfscope.sources import captures as landed
+from shelfscope.sources import tables
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|PythonUDF|FlatMapGroupsInPandas")
 NESTED = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin")
@@ -64,3 +66,19 @@ def test_store_increment_prunes_dates(spark, sf001):
     _, inc = dep.increment("fact_product_snapshot")
     text = plan(inc)
     assert re.search(r"PartitionFilters: \[[^\]]*date", text)
+
+
+def test_report_refresh_reads_only_touched_days(spark, sf001):
+    # Made-up reporting rows on three days, of which a batch touches one.
+    dep = common.deployment(spark, sf001, "refresh-test")
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    rows = [tuple({"date": d, "search_term": "mug", "page": 1}.get(c) for c in schemas.REPORTING_COLUMNS) for d in days]
+    reporting = spark.createDataFrame(rows, schemas.REPORTING)
+    tables.replace_batch(reporting, dep.path("product_visibility_daily"), "earlier", partition_by=["date"])
+    dep.written.add("product_visibility_daily")
+    report = dep.touched_keyword_report(reporting.where(F.col("date") == days[1]), dep.reporting())
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    text = plan(report)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert re.search(r"PartitionFilters: \[[^\]]*date#\d+ (=|IN) ", text), text
+    assert [r.date for r in report.collect()] == [days[1]]
