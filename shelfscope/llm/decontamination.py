@@ -1,15 +1,15 @@
 """Finding benchmark items that leaked into documents, also edited copies.
 
-Rare n-grams of the benchmark are looked up in every document.  Around each
-hit the item is aligned with the document, word by word (Smith-Waterman), so
-that copies with changed, added or missing words are found too.
+The n-grams of the benchmark are looked up in every document.  Around each hit
+the item is aligned with the document, word by word (Smith-Waterman), so that
+copies with changed, added or missing words are found too.  How many documents
+hold an n-gram does not matter: a passage that leaked often is found each time.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +22,6 @@ from shelfscope.session import read_table, stored
 SEED_WORDS = 5
 #: A copy scores at least this share of what the item scores against itself.
 MIN_SCORE = 0.5
-#: An n-gram is rare if it is in at most so many times more documents than the median one of its passage.
-RARE_FACTOR = 10
 PASSAGE_WORDS = 200
 #: Size of the part of the benchmark that is sent to all executors at once.
 BLOCK_CHARS = 4_000_000
@@ -49,6 +47,12 @@ def best_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def joined_ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The whole numbers from each begin up to its end (exclusive), one range after the other."""
+    sizes = ends - begins
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Block:
     """Some benchmark passages, with an index of their n-grams."""
 
@@ -56,12 +60,20 @@ class Block:
         self.items = [item for item, _ in passages]
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for _, words in passages for w in words}))}
         self.passages = [np.array([self.vocabulary[w] for w in words]) for _, words in passages]
+        self.words = np.concatenate([np.empty(0, np.int64), *self.passages])
+        self.bounds = np.cumsum([0, *map(len, self.passages)])
         grams = [self.grams(p) for p in self.passages]
         self.codes = np.unique(np.concatenate([np.empty(0, np.uint64), *grams]))
-        self.where: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for k, found in enumerate(grams):
-            for place, code in enumerate(np.searchsorted(self.codes, found).tolist()):
-                self.where[code].append((k, place))
+        #: For each passage its distinct n-grams, and the first and last place of each.
+        self.places = []
+        for found in grams:
+            own, first = np.unique(np.searchsorted(self.codes, found), return_index=True)
+            _, last = np.unique(found[::-1], return_index=True)
+            self.places.append((own, first, len(found) - 1 - last))
+        held = np.concatenate([np.empty(0, np.int64), *(own for own, _, _ in self.places)])
+        sizes = np.array([len(own) for own, _, _ in self.places], dtype=np.int64)
+        self.holders = np.repeat(np.arange(len(grams)), sizes)[np.argsort(held, kind="stable")]
+        self.holder_bounds = np.cumsum([0, *np.bincount(held, minlength=len(self.codes))])
 
     @staticmethod
     def grams(ids: np.ndarray) -> np.ndarray:
@@ -87,34 +99,33 @@ class Block:
         known = self.codes[found] == codes
         return ids, starts[known], found[known]
 
-    def keep_rare(self, frequency: np.ndarray) -> None:
-        """Forget n-grams that are far more common than others of their passage."""
-        of_passage = defaultdict(list)
-        for code, places in self.where.items():
-            for k, _ in places:
-                of_passage[k].append(frequency[code])
-        limit = {k: RARE_FACTOR * (1 + np.median(v)) for k, v in of_passage.items()}
-        self.where = {code: kept for code, places in self.where.items()
-                      if (kept := [(k, at) for k, at in places if frequency[code] <= limit[k]])}
+    def candidates(self, ids: np.ndarray, codes: np.ndarray, min_score: float) -> list[int]:
+        """Passages that share an n-gram with the text, and enough words to reach ``min_score``."""
+        shared = np.unique(codes)
+        near = np.unique(self.holders[joined_ranges(self.holder_bounds[shared], self.holder_bounds[shared + 1])])
+        if not len(near):
+            return []
+        present = np.zeros(len(self.vocabulary), np.int64)
+        present[ids[ids >= 0]] = 1
+        begins, ends = self.bounds[near], self.bounds[near + 1]
+        sizes = ends - begins
+        common = np.add.reduceat(present[self.words[joined_ranges(begins, ends)]], np.cumsum(sizes) - sizes)
+        return near[common >= min_score * sizes].tolist()
 
     def copies(self, text: str | None, min_score: float) -> Iterator[tuple[int, float, int, int]]:
         """(item, score, first word, end) of the passages that the text holds a copy of."""
         ids, starts, codes = self.hits(text)
-        near = defaultdict(list)
-        for start, code in zip(starts.tolist(), codes.tolist()):
-            for k, place in self.where.get(code, ()):
-                near[k].append(start - place)
-        for k, begins in near.items():
-            passage = self.passages[k]
+        for k in self.candidates(ids, codes, min_score):
+            passage, (own, first, last) = self.passages[k], self.places[k]
             slack, needed = len(passage) // 4 + 2, min_score * MATCH * len(passage)
-            spans: list[list[int]] = []
-            for begin in sorted(begins):
-                low, high = max(0, begin - slack), begin + len(passage) + slack
-                if spans and low <= spans[-1][1]:
-                    spans[-1][1] = high
-                else:
-                    spans.append([low, high])
-            for low, high in spans:
+            at = np.minimum(np.searchsorted(own, codes), len(own) - 1)
+            hit = own[at] == codes
+            lows = np.maximum(starts[hit] - last[at[hit]] - slack, 0)
+            highs = starts[hit] - first[at[hit]] + len(passage) + slack
+            order = np.argsort(lows)
+            lows, highs = lows[order], np.maximum.accumulate(highs[order])
+            apart = np.flatnonzero(lows[1:] > highs[:-1])
+            for low, high in zip(lows[[0, *(apart + 1)]].tolist(), highs[[*apart, -1]].tolist()):
                 window = ids[low:high]
                 if MATCH * np.isin(passage, window).sum() < needed:
                     continue
@@ -168,20 +179,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
 
 
 def _search(docs: DataFrame, block: Block, min_score: float) -> DataFrame:
-    def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(block.codes), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[np.unique(block.hits(text)[2])] += 1
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"code": seen, "n": total[seen]})
-
-    counted = docs.select("text").mapInPandas(frequencies, "code long, n long").groupBy("code").agg(
-        F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(len(block.codes), np.int64)
-    frequency[counted["code"]] = counted["n"]
-    block.keep_rare(frequency)
-
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([(doc_id, *copy) for doc_id, text in zip(batch["doc_id"], batch["text"])

@@ -98,6 +98,19 @@ def test_leaks_are_found_and_clean_documents_are_not(spark):
     assert decontamination.leaked_items(frame.limit(0), benchmark).count() == 0
 
 
+def test_an_edited_copy_is_found_in_every_document_that_has_it(spark):
+    """One edited version of an item, made up for the test, that stands in many documents."""
+    rng = random.Random(12)
+    item = sentence(rng, 38)
+    edited = item.split()
+    for place in (7, 15, 23, 31):
+        edited[place] = "changed"
+    docs = [(i, f"{sentence(rng)} {' '.join(edited)} {sentence(rng)}") for i in range(40)]
+    found = decontamination.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                         spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == list(range(40))
+
+
 def test_benchmark_in_blocks_gives_the_same_leaks(spark, monkeypatch):
     rng = random.Random(7)
     items = [(i, sentence(rng)) for i in range(12)]
