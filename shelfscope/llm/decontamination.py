@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.session import read_table, stored
 
-SEED_WORDS = 5
+#: Copies are looked for where so many words in a row are unchanged.
+SEED_WORDS = 3
+#: Shorter items are too short to tell.
+MIN_ITEM_WORDS = 5
 #: A copy scores at least this share of what the item scores against itself.
 MIN_SCORE = 0.5
 PASSAGE_WORDS = 200
@@ -144,7 +147,7 @@ def passages(benchmark: DataFrame) -> DataFrame:
                 words = words_of(text)
                 parts = math.ceil(len(words) / PASSAGE_WORDS)
                 rows += [(item, " ".join(words[i * len(words) // parts:(i + 1) * len(words) // parts]))
-                         for i in range(parts) if len(words) >= SEED_WORDS]
+                         for i in range(parts) if len(words) >= MIN_ITEM_WORDS]
             yield pd.DataFrame(rows, columns=["item_id", "passage"])
 
     return benchmark.where("item_id is not null").select("item_id", "text").mapInPandas(
@@ -158,8 +161,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
     (doc_id, item_id, score, first_word, end_word), one row for each document
     and item, with the best copy: score is 1 for an exact one, and the words
     are counted over runs of letters and digits.  Items of fewer than
-    SEED_WORDS words are too short to tell and match nothing; of an item longer
-    than PASSAGE_WORDS each part is searched on its own.  Null texts hold and
+    MIN_ITEM_WORDS words match nothing; of an item longer than PASSAGE_WORDS
+    each part is searched on its own.  Null texts hold and
     match nothing; rows without an id are left out.
 
     The benchmark is searched in blocks of bounded size, each against all

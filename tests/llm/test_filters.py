@@ -111,6 +111,15 @@ def test_an_edited_copy_is_found_in_every_document_that_has_it(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(40))
 
 
+def test_a_copy_without_five_unchanged_words_in_a_row_is_found(spark):
+    """Every fifth word of the copy is changed for the test."""
+    item = sentence(random.Random(13), 38)
+    text = " ".join("changed" if i % 5 == 4 else word for i, word in enumerate(item.split()))
+    found = decontamination.leaked_items(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                                         spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [1]
+
+
 def test_benchmark_in_blocks_gives_the_same_leaks(spark, monkeypatch):
     rng = random.Random(7)
     items = [(i, sentence(rng)) for i in range(12)]
