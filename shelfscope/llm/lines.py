@@ -9,8 +9,8 @@ from shelfscope.session import read_table, stored
 
 #: A line on more than this share of a host's pages is boilerplate,
 MAX_SHARE = 0.02
-#: if it is on at least so many pages.
-MIN_PAGES = 10
+#: if it is on at least so many pages: two may just quote each other.
+MIN_PAGES = 3
 
 
 def _line_key(line: Column) -> Column:

@@ -77,6 +77,14 @@ def test_boilerplate_lines_equal_plain_version(spark):
     assert lines.without_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_small_hosts_lose_their_boilerplate_too(spark):
+    rng = random.Random(14)
+    texts = [f"Home | About\n{sentence(rng)}\n{sentence(rng)}" for _ in range(6)]
+    docs = spark.createDataFrame([(i, t, "small") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in lines.without_boilerplate(docs).collect()}
+    assert found == {i: t.split("\n", 1)[1] for i, t in enumerate(texts)}
+
+
 def test_leaks_are_found_and_clean_documents_are_not(spark):
     rng = random.Random(6)
     items = [(i, sentence(rng)) for i in range(20)] + [(20, None), (21, "too short"), (22, sentence(rng, 500)), (3, "")]
