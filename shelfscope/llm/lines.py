@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.llm.simhash import near_duplicates
 from shelfscope.session import read_table, stored
 
 #: A line on more than this share of a host's pages is boilerplate,
@@ -21,16 +22,20 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float =
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """(host, lines): for each host, the keys of the lines on too large a share of its pages.
 
-    Exact copies of a page count once, so that a page is not taken for
-    boilerplate because it was captured often.  The list of a host is short:
+    Copies of a page, exact or near, count once, so that a page is not taken
+    for boilerplate because it was captured often.  The list of a host is short:
     a line in it takes up more than ``max_share`` of the pages.
     """
     pages = docs.where(F.col(host).isNotNull() & F.col("text").isNotNull()).select(
         F.col(host).alias("host"), F.xxhash64("text").alias("page"), "text")
+    groups = stored(near_duplicates(pages.select(F.col("page").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("page"), F.col("component_id").alias("group")).distinct(), "page_groups")
     lines = pages.select("host", "page", F.explode(F.transform(F.split("text", "\n"), _line_key)).alias("line"))
-    counts = stored(lines.where(F.col("line") != _line_key(F.lit(""))).distinct()
+    of_pages = stored(lines.where(F.col("line") != _line_key(F.lit(""))).distinct(), "page_lines")
+    counts = stored(of_pages.join(groups, "page").select("host", "group", "line").distinct()
                     .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages), "lines")
-    totals = stored(pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages")), "pages")
+    totals = stored(pages.select("host", "page").distinct().join(groups, "page").select("host", "group").distinct()
+                    .groupBy("host").agg(F.count("*").alias("pages")), "pages")
     return counts.join(totals, "host").where(F.col("n") > max_share * F.col("pages")).groupBy("host").agg(
         F.collect_list("line").alias("lines"))
 
@@ -42,7 +47,7 @@ def without_boilerplate(docs: DataFrame, host: str = "source", max_share: float
     Lines are compared without white space at their ends; empty lines stay.
     Documents stay, in all columns, even if nothing of their text is left;
     n_chars, if there, is set to the new length.  A document without a host or
-    text is not changed.  Rows that repeat a document are one page.
+    text is not changed.  Exact and near copies of a document are one page.
     """
     listed = stored(boilerplate_lines(docs, host, max_share, min_pages), "boilerplate")
     joined = docs.alias("d").join(listed.alias("b"), F.col(f"d.{host}") == F.col("b.host"), "left")

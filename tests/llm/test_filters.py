@@ -85,6 +85,17 @@ def test_small_hosts_lose_their_boilerplate_too(spark):
     assert found == {i: t.split("\n", 1)[1] for i, t in enumerate(texts)}
 
 
+def test_near_copies_of_a_page_keep_their_lines(spark):
+    """A long page, and copies of it that differ in the last word."""
+    rng = random.Random(15)
+    article = "\n".join(sentence(rng, 100) for _ in range(40))
+    texts = [f"{article} {word}" for word in WORDS[:20]] + [sentence(rng) for _ in range(60)]
+    docs = spark.createDataFrame([(i, f"Home | About\n{t}", "host") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in lines.without_boilerplate(docs).collect()}
+    assert found == dict(enumerate(texts))
+
+
 def test_leaks_are_found_and_clean_documents_are_not(spark):
     rng = random.Random(6)
     items = [(i, sentence(rng)) for i in range(20)] + [(20, None), (21, "too short"), (22, sentence(rng, 500)), (3, "")]
