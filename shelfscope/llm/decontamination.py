@@ -192,9 +192,14 @@ def _search(docs: DataFrame, block: Block, min_score: float) -> DataFrame:
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that hold no copy of a benchmark item."""
-    leaks = leaked_items(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no copy of a benchmark item.
+
+    Every row is searched and kept or dropped by itself, also without a doc_id.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered_rows")
+    leaks = leaked_items(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")),
+                         read_table(spark, tables_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

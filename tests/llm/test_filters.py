@@ -139,6 +139,16 @@ def test_a_copy_without_five_unchanged_words_in_a_row_is_found(spark):
     assert [r.doc_id for r in found.collect()] == [1]
 
 
+def test_leaks_are_dropped_from_rows_without_an_id(spark, tmp_path):
+    rng = random.Random(16)
+    item, clean = sentence(rng), sentence(rng)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (2, clean), (3, None)], "doc_id long, text string")
+    kept = decontamination.decontamination_stage(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(None, clean), (2, clean), (3, None)}
+
+
 def test_benchmark_in_blocks_gives_the_same_leaks(spark, monkeypatch):
     rng = random.Random(7)
     items = [(i, sentence(rng)) for i in range(12)]
