@@ -169,8 +169,9 @@ def verified_documents(docs: DataFrame) -> DataFrame:
     folded_root, verified): folded_root follows from the received document and
     the siblings of the original, and verified tells if it is the root.
     """
-    leaves = docs.select("doc_id", "lang", row_digest(*[F.col(c) for c in DOCUMENT_FIELDS]).alias("leaf"),
-                         row_digest(*[F.col(f"received.{c}") for c in DOCUMENT_FIELDS]).alias("received"))
+    leaves = stored(docs.select(
+        "doc_id", "lang", row_digest(*[F.col(c) for c in DOCUMENT_FIELDS]).alias("leaf"),
+        row_digest(*[F.col(f"received.{c}") for c in DOCUMENT_FIELDS]).alias("received")), "digests")
     return manifest(leaves, "lang", "doc_id").select(
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
         folded(F.col("received"), F.col("path")).alias("folded_root")).withColumn(
