@@ -15,6 +15,8 @@ from shelfscope.jobs import captures, common
 from shelfscope.operators import dimensions, facts, metrics, reshape
 from shelfscope.plans import ledger as L
 from shelfscope.plans.audit import audited_write
+from shelfscope.plans.loads import Deployment, Sources
+from shelfscope.sources import captures as landing
 from shelfscope.sources import catalog, tables, warehouse
 
 
@@ -207,15 +209,16 @@ def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_chain(dep) -> None:
-    """Silver, terms, products, fact, reporting with export, then both aggregates."""
+    """Silver, terms, products, fact, reporting with export, then the new days of both daily reports."""
+    if dep.names is not None:
+        dep.store_dimensions()
     dep.load_silver()
     dep.load_terms()
     dep.load_products()
     dep.load_fact()
     rows, batch = dep.load_reporting()
     dep.export_reporting(rows, batch)
-    dep.rebuild_keyword_report()
-    dep.rebuild_badge_report()
+    dep.refresh_reports()
 
 
 def incremental_aggregate_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +229,25 @@ def incremental_aggregate_refresh(spark: SparkSession, tables_dir: str) -> DataF
     second = rows.where(~(F.col("snapshot_timestamp") < split))
     dep.refresh_keyword_report(first, first)
     dep.refresh_keyword_report(second, rows)
-    return dep.refreshed_keyword_report()
+    return dep.report("agg_keyword_visibility_daily")
+
+
+def refresh_from_landing(spark: SparkSession, api_root: str, csv_root: str, rates: DataFrame,
+                         names: catalog.Namespaces) -> Deployment:
+    """The scheduled nightly run: from the landing folders to every named table.
+
+    Creates missing tables, loads the captures after the silver table's mark
+    and carries them through to the reports.  ``rates`` holds the configured
+    currency rates.  Stored rows, also those of the ledgers, are found in the
+    tables' own folders.  A run without new captures adds ledger rows only.
+    """
+    nothing = {name: spark.createDataFrame([], schema) for name, schema in (
+        ("product_versions", schemas.PRODUCT_VERSIONS), ("known_terms", schemas.KNOWN_TERMS))}
+    landed = Sources(pages=landing.read_api_pages(spark, api_root), csv_rows=landing.read_csv_listings(spark, csv_root),
+                     currency_rates=rates, **nothing)
+    deployment = Deployment(spark, names.root, landed, names=names)
+    run_chain(deployment)
+    return deployment
 
 
 # -- scheduled silver loads and storage ----------------------------------------

@@ -15,6 +15,11 @@ def share_of_shelf_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shelf.share_of_shelf_daily(captures.silver_rows(spark, tables_dir), register)
 
 
+def product_rivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products that each product most often meets on first result pages, and who stands ahead."""
+    return shelf.product_rivals(captures.silver_rows(spark, tables_dir))
+
+
 def visibility_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each product entered a term's results, how long it stayed, and whether it dropped out."""
     return shelf.visibility_streaks(captures.silver_rows(spark, tables_dir))
@@ -47,6 +52,15 @@ SELECT h.search_term, h.run_date, h.holder_type, h.holder, count(*) AS listings,
 FROM _h h JOIN _t t ON t.search_term IS NOT DISTINCT FROM h.search_term AND t.run_date = h.run_date
 GROUP BY 1, 2, 3, 4"""
 
+PRODUCT_RIVALS_SQL = _S + """,
+_p AS (SELECT * FROM silver WHERE page = 1 AND search_term IS NOT NULL AND run_timestamp IS NOT NULL),
+_m AS (SELECT a.asin, b.asin AS rival_asin, count(*) AS meetings,
+              count(*) FILTER (WHERE a.rank_by_keyword < b.rank_by_keyword) AS ahead
+       FROM _p a JOIN _p b ON a.search_term = b.search_term AND a.run_timestamp = b.run_timestamp AND a.asin <> b.asin
+       GROUP BY 1, 2),
+_r AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY meetings DESC, rival_asin) AS position FROM _m)
+SELECT asin, CAST(position AS INTEGER) AS position, rival_asin, meetings, ahead FROM _r WHERE position <= 10"""
+
 VISIBILITY_STREAKS_SQL = _S + """,
 _k AS (SELECT search_term, asin, run_timestamp, row_number() OVER (PARTITION BY search_term, run_timestamp
           ORDER BY page NULLS FIRST, page_position NULLS FIRST, asin) AS keyword_rank,

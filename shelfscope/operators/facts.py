@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope import settings
@@ -39,6 +39,25 @@ def usd_amounts(listings: DataFrame, currencies: DataFrame) -> DataFrame:
     })
 
 
+def rate_map(rates: dict[str, float]) -> Column:
+    return F.create_map(*[F.lit(x) for code, rate in rates.items() for x in (code, float(rate))])
+
+
+def restated_dollars(rows: DataFrame, rates: dict[str, float], amounts: dict[str, str]) -> DataFrame:
+    """Dollar amounts computed anew for the currencies given, and ``restated``: whether one has changed.
+
+    ``amounts`` maps each amount to its dollar column; ``rates`` is a short
+    list of corrections and enters the plan as literals.
+    """
+    rate = F.try_element_at(rate_map(rates), F.col("actual_currency"))
+    new = {dollars: F.when(rate.isNotNull(), measures.to_usd(amount, rate)).otherwise(F.col(dollars))
+           for amount, dollars in amounts.items()}
+    changed = F.lit(False)
+    for dollars, value in new.items():
+        changed = changed | ~value.eqNullSafe(F.col(dollars))
+    return rows.withColumns({**new, "restated": changed})
+
+
 def snapshot_fact(rows: DataFrame, products: DataFrame, terms: DataFrame,
                   currencies: DataFrame, calendar_start: dt.date = settings.CALENDAR_START,
                   calendar_end: dt.date = settings.CALENDAR_END) -> DataFrame:

@@ -52,6 +52,21 @@ def keyword_rank(listings: DataFrame, name: str = "keyword_rank") -> DataFrame:
     return listings.withColumn(name, F.row_number().over(w))
 
 
+def landed_late(rows: DataFrame) -> DataFrame:
+    """Add ``late``: whether a row's run is not after the greatest run that landed on an earlier day.
+
+    A load after each landing day moves its mark to the greatest run, so it
+    never takes such rows.  There is one group for each day; the running
+    maximum is over days, not rows.
+    """
+    days = rows.groupBy(F.col("ingestion_date").alias("_day")).agg(F.max("run_timestamp").alias("_latest"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = days.select("_day", F.max("_latest").over(earlier).alias("_mark"))
+    return (rows.join(marks, F.col("ingestion_date") == F.col("_day"), "left")
+            .withColumn("late", F.coalesce(F.col("run_timestamp") <= F.col("_mark"), F.lit(False)))
+            .drop("_day", "_mark"))
+
+
 def silver_from_clean(clean: DataFrame) -> DataFrame:
     """Deduplicate and rank clean listings in a single shuffle by capture."""
     return search_rank(deduplicate(cluster_by_capture(clean)))

@@ -15,12 +15,7 @@ from shelfscope.functions.measures import percent_of
 
 KEYWORD_DAILY_COLUMNS = [f.name for f in schemas.KEYWORD_DAILY.fields]
 
-BADGE_DAILY_COLUMNS = [
-    "date", "is_best_seller", "is_amazon_choice", "is_prime", "climate_pledge", "total_products",
-    "avg_rank", "best_rank", "worst_rank", "avg_page", "avg_page_position", "page_1_products",
-    "pct_page_1", "top_10_products", "pct_top_10", "avg_price_usd", "avg_discount_pct",
-    "avg_rating", "avg_num_ratings", "avg_sales_volume", "visibility_score",
-]
+BADGE_DAILY_COLUMNS = [f.name for f in schemas.BADGE_DAILY.fields]
 
 
 def count_where(cond: Column) -> Column:

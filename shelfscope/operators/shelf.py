@@ -37,6 +37,31 @@ def share_of_shelf_daily(silver: DataFrame, register: DataFrame) -> DataFrame:
             .withColumn("share", F.col("listings") / F.col("page_listings")))
 
 
+def product_rivals(silver: DataFrame, top: int = 10) -> DataFrame:
+    """For each product the ``top`` others it most often shares a first result page with.
+
+    Pairs are made within a result page, which has a bounded number of places,
+    and each pair once; they are counted before the other direction is added.
+    Each task keeps only a product's best rivals before they are brought
+    together, so a product that is on every page does not fill one task.
+    """
+    page = (silver.where((F.col("page") == 1) & F.col("search_term").isNotNull() & F.col("run_timestamp").isNotNull())
+            .groupBy("search_term", "run_timestamp")
+            .agg(F.sort_array(F.collect_list(F.struct("asin", "rank_by_keyword"))).alias("_shown")))
+    met = (page.select("_shown", F.posexplode("_shown").alias("_place", "_one"))
+           .select("_one", F.explode(F.expr("slice(_shown, _place + 2, size(_shown))")).alias("_other"))
+           .groupBy(F.col("_one.asin").alias("_a"), F.col("_other.asin").alias("_b"))
+           .agg(F.count(F.lit(1)).alias("meetings"),
+                F.count(F.when(F.col("_one.rank_by_keyword") < F.col("_other.rank_by_keyword"), 1)).alias("_ahead")))
+    both = met.select("meetings", F.inline(F.array(
+        F.struct(F.col("_a").alias("asin"), F.col("_b").alias("rival_asin"), F.col("_ahead").alias("ahead")),
+        F.struct(F.col("_b").alias("asin"), F.col("_a").alias("rival_asin"),
+                 (F.col("meetings") - F.col("_ahead")).alias("ahead")))))
+    order = Window.partitionBy("asin").orderBy(F.desc("meetings"), "rival_asin")
+    return (both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
+            .select("asin", "position", "rival_asin", "meetings", "ahead"))
+
+
 def visibility_streaks(silver: DataFrame) -> DataFrame:
     """Per term and product: each unbroken sequence of the term's runs that show the product.
 

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope import schemas, settings
 from shelfscope.plans import ledger as L
@@ -23,7 +24,10 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Ledger:
-    """Run ledger: rows recorded before (read-only) plus rows this deployment appends."""
+    """Run ledger: rows recorded before (read-only) plus rows this deployment appends.
+
+    The rows of each layer lie in a folder of their own, so that they can be a table each.
+    """
     spark: SparkSession
     path: str
     earlier: DataFrame | None = None
@@ -45,7 +49,8 @@ class Ledger:
         return self._marks.get(stage, L.Mark(None, None))
 
     def append(self, entry: DataFrame) -> None:
-        entry.coalesce(1).write.mode("append").parquet(self.path)
+        (entry.withColumn("ledger", F.col("layer")).coalesce(1)
+         .write.mode("append").partitionBy("ledger").parquet(self.path))
         self.written = True
         self._marks = None
 

@@ -16,7 +16,7 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope import schemas, settings
@@ -24,7 +24,7 @@ from shelfscope.functions import measures, parsing
 from shelfscope.operators import cleaning, dimensions, facts, history, listings, metrics, reshape
 from shelfscope.plans import ledger as L
 from shelfscope.plans.audit import Ledger, audited_write
-from shelfscope.sources import tables
+from shelfscope.sources import catalog, tables
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,17 @@ STORED = {
     "fact_product_snapshot": schemas.FACT,
     "product_visibility_daily": schemas.REPORTING,
 }
+#: The stage that logs the batches of each stored table.
+STAGES = {
+    "silver_products": settings.STAGE_SILVER, "dim_search_term": settings.STAGE_TERMS,
+    "dim_product": settings.STAGE_PRODUCTS, "fact_product_snapshot": settings.STAGE_FACT,
+    "product_visibility_daily": settings.STAGE_REPORTING,
+}
+#: The daily reports over the reporting rows: schema and how they are computed.
+REPORTS = {
+    "agg_keyword_visibility_daily": (schemas.KEYWORD_DAILY, metrics.keyword_visibility_daily),
+    "agg_badge_performance_daily": (schemas.BADGE_DAILY, metrics.badge_performance_daily),
+}
 
 
 def batch_name(mark: L.Mark) -> str:
@@ -57,12 +68,14 @@ class Sources:
 
 @dataclass
 class Deployment:
+    """Stored tables under a root folder and the loads that keep them; with ``names`` also tables in the catalog."""
     spark: SparkSession
     root: str
     sources: Sources
     calendar_start: dt.date = settings.CALENDAR_START
     calendar_end: dt.date = settings.CALENDAR_END
     fresh: bool = False
+    names: catalog.Namespaces | None = None
     ledger: Ledger = field(init=False)
     written: set = field(default_factory=set)
 
@@ -70,6 +83,30 @@ class Deployment:
         # A fresh root has no ledger rows of its own yet; an existing root's are read.
         self.ledger = Ledger(self.spark, self.path("ledger"), self.sources.load_ledger,
                              written=not self.fresh)
+        if self.names is not None:
+            # Loads that were logged but not yet published by an earlier run appear now.
+            catalog.declare(self.spark, self.names)
+            self.publish(*STORED, *REPORTS)
+
+    def publish(self, *stored: str) -> None:
+        """Make the named tables show the logged loads, and only those.
+
+        Of the product history this is the latest set of current versions and
+        the closed ones of all loads.
+        """
+        for name in stored if self.names is not None else ():
+            rows = self._batches(name) if name in STORED else self._report_rows(name)
+            found = catalog.stored_partitions(rows, catalog.partition_columns(name)) if rows is not None else set()
+            if name in STORED:
+                until = batch_name(self.ledger.mark(STAGES[name]))
+                found = {p for p in found if dict(p)[tables.BATCH_COLUMN] < until}
+            if name == "dim_product":
+                latest = max((dict(p)[tables.BATCH_COLUMN] for p in found), default="")
+                found = {p for p in found if dict(p)["state"] == "closed" or dict(p)[tables.BATCH_COLUMN] == latest}
+            catalog.register(self.spark, self.names, name, found)
+        if self.names is not None:
+            for table in ("silver_ledger", "gold_ledger"):
+                self.spark.catalog.refreshTable(self.names.name(table))
 
     def _batches(self, name: str) -> DataFrame | None:
         if self.fresh and name not in self.written:
@@ -83,6 +120,13 @@ class Deployment:
             return None
         return rows.where(F.col(tables.BATCH_COLUMN) < F.lit(batch_name(self.ledger.mark(stage))))
 
+    def logged_batches(self, name: str) -> DataFrame:
+        """A stored table's logged rows with the columns that its folders are named by."""
+        rows = self._logged(name, STAGES[name])
+        if rows is None:
+            return self.spark.createDataFrame([], STORED[name]).withColumn(tables.BATCH_COLUMN, F.lit(""))
+        return rows.select(*STORED[name].fieldNames(), tables.BATCH_COLUMN)
+
     def _typed(self, rows: DataFrame | None, schema) -> DataFrame:
         if rows is None:
             return self.spark.createDataFrame([], schema)
@@ -93,9 +137,12 @@ class Deployment:
         self.written.add(name)
         return stats
 
+    def seed(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Store rows as loads before the first of this deployment would have."""
+        self._write_batch(name, rows, "earlier", partition_by=partition_by)
+
     def seed_silver(self, silver: DataFrame) -> None:
-        """Store silver rows as loads before the first of this deployment would have."""
-        self._write_batch("silver_products", silver, "earlier", partition_by=["date"])
+        self.seed("silver_products", silver, ["date"])
 
     def seed_unprocessed(self, stages: Sequence[str]) -> None:
         """Store the silver rows that at least one of the stages has yet to process.
@@ -195,6 +242,7 @@ class Deployment:
         """Append the silver batch after the mark and log it; returns the rows appended."""
         mark, name, batch = self.silver_batch()
         audited_write(self.ledger, settings.STAGE_SILVER, lambda: self.write_silver(name, batch), mark)
+        self.publish("silver_products")
         return self._batch_rows("silver_products", schemas.SILVER, name)
 
     def _batch_rows(self, table: str, schema, name: str) -> DataFrame:
@@ -225,6 +273,7 @@ class Deployment:
                 stats["rows"] = 0
             return stats
         audited_write(self.ledger, settings.STAGE_TERMS, write, mark)
+        self.publish("dim_search_term")
         return self._batch_rows("dim_search_term", schemas.DIM_SEARCH_TERM, name)
 
     def load_products(self) -> None:
@@ -251,6 +300,7 @@ class Deployment:
             self._write_batch("dim_product", counted, name, partition_by=["state"])
             return {"rows": obs.get["rows"], "max_run_timestamp": latest_run}
         audited_write(self.ledger, settings.STAGE_PRODUCTS, write, mark)
+        self.publish("dim_product")
 
     def load_fact(self) -> DataFrame:
         """Build and append the snapshot fact for the increment.
@@ -272,6 +322,7 @@ class Deployment:
             stats["max_run_timestamp"] = stats.get("max_snapshot_timestamp")
             return stats
         audited_write(self.ledger, settings.STAGE_FACT, write, mark)
+        self.publish("fact_product_snapshot")
         return self._batch_rows("fact_product_snapshot", schemas.FACT, name)
 
     def load_reporting(self) -> tuple[DataFrame, str]:
@@ -287,6 +338,7 @@ class Deployment:
             stats["max_run_timestamp"] = stats.get("max_snapshot_timestamp")
             return stats
         audited_write(self.ledger, settings.STAGE_REPORTING, write, mark)
+        self.publish("product_visibility_daily")
         return self._batch_rows("product_visibility_daily", schemas.REPORTING, name), name
 
     def export_reporting(self, batch: DataFrame, name: str) -> tuple[str, list[str]]:
@@ -294,15 +346,48 @@ class Deployment:
 
     def rebuild_keyword_report(self) -> DataFrame:
         """Replace the daily keyword report from all reporting rows."""
-        return self._rebuild("agg_keyword_visibility_daily", metrics.keyword_visibility_daily)
+        return self._rebuild("agg_keyword_visibility_daily")
 
     def rebuild_badge_report(self) -> DataFrame:
         """Replace the daily badge report from all reporting rows."""
-        return self._rebuild("agg_badge_performance_daily", metrics.badge_performance_daily)
+        return self._rebuild("agg_badge_performance_daily")
+
+    def _rebuild(self, name: str) -> DataFrame:
+        tables.replace_rows(REPORTS[name][1](self.reporting()), self.path(name), ["date"])
+        self.written.add(name)
+        self.publish(name)
+        return self.report(name)
 
-    def _rebuild(self, name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        tables.replace_rows(report(self.reporting()), self.path(name))
-        return self.spark.read.parquet(self.path(name))
+    def _report_rows(self, name: str) -> DataFrame | None:
+        if self.fresh and name not in self.written:
+            return None
+        return tables.read_batches(self.spark, self.path(name))
+
+    def report(self, name: str) -> DataFrame:
+        """A daily report as stored."""
+        return tables.read_store(self.spark, self.path(name), REPORTS[name][0])
+
+    def stale_days(self, name: str) -> list[dt.date | None]:
+        """Days for which a report counts other rows than there are reporting rows.
+
+        Only the rows of each day are counted, so no reporting column is read.
+        A load that stopped before its reports were written is found like a new one.
+        """
+        held = self.reporting().groupBy("date").agg(F.count("*").alias("held"))
+        shown = self.report(name).groupBy(F.col("date").alias("day")).agg(F.sum("total_products").alias("shown"))
+        differ = held.join(shown, F.col("date").eqNullSafe(F.col("day")), "left").where(~F.col("held").eqNullSafe(F.col("shown")))
+        return [r["date"] for r in differ.select("date").collect()]
+
+    def refresh_reports(self, days: Sequence[dt.date | None] = ()) -> None:
+        """Recompute both daily reports for the stale days and those given; other days stay."""
+        for name in REPORTS:
+            self._refresh(name, self.reporting(), {*days, *self.stale_days(name)})
+
+    def _refresh(self, name: str, reporting: DataFrame, days: set[dt.date | None]) -> None:
+        if days:
+            tables.replace_partitions(REPORTS[name][1](reporting.where(on_days(days))), self.path(name), ["date"])
+            self.written.add(name)
+            self.publish(name)
 
     @staticmethod
     def touched_keyword_report(batch: DataFrame, reporting: DataFrame) -> DataFrame:
@@ -311,13 +396,30 @@ class Deployment:
         The days, at most as many as the calendar has, enter the filter as
         literals, so only their partitions of the reporting rows are read.
         """
-        days = [r["date"] for r in batch.select("date").distinct().collect()]
-        return metrics.keyword_visibility_daily(reporting.where(F.col("date").isin(days)))
+        return metrics.keyword_visibility_daily(reporting.where(on_days(days_of(batch))))
 
     def refresh_keyword_report(self, batch: DataFrame, reporting: DataFrame) -> None:
         """Recompute the days of a batch in the daily keyword report; other days stay."""
-        tables.replace_partitions(self.touched_keyword_report(batch, reporting),
-                                  self.path("agg_keyword_visibility_by_day"), ["date"])
+        self._refresh("agg_keyword_visibility_daily", reporting, days_of(batch))
+
+    # -- static dimensions as tables --------------------------------------------
+    def store_dimensions(self) -> None:
+        """Write the calendar, badge and currency dimensions where they differ from what is stored."""
+        for name, rows, schema in (("dim_date", self.dates(), schemas.DIM_DATE),
+                                   ("dim_badge_flags", self.badges(), schemas.DIM_BADGE),
+                                   ("dim_currency_rate", self.currencies(), schemas.DIM_CURRENCY)):
+            stored = tables.read_store(self.spark, self.path(name), schema)
+            if not (rows.exceptAll(stored).isEmpty() and stored.exceptAll(rows).isEmpty()):
+                tables.replace_rows(rows, self.path(name))
+                if self.names is not None:
+                    self.spark.catalog.refreshTable(self.names.name(name))
+
+
+def days_of(rows: DataFrame) -> set[dt.date | None]:
+    return {r["date"] for r in rows.select("date").distinct().collect()}
+
 
-    def refreshed_keyword_report(self) -> DataFrame:
-        return tables.read_store(self.spark, self.path("agg_keyword_visibility_by_day"), schemas.KEYWORD_DAILY)
+def on_days(days: set[dt.date | None]) -> Column:
+    """A filter on the partition column date, with the days as literals."""
+    known = F.col("date").isin(sorted(d for d in days if d is not None))
+    return known | F.col("date").isNull() if None in days else known

@@ -142,6 +142,14 @@ KEYWORD_DAILY = struct(
     ("top_10_products", L), ("pct_top_10", D),
 )
 
+BADGE_DAILY = struct(
+    ("date", DATE), ("is_best_seller", B), ("is_amazon_choice", B), ("is_prime", B), ("climate_pledge", B),
+    ("total_products", L), ("avg_rank", D), ("best_rank", I), ("worst_rank", I), ("avg_page", D),
+    ("avg_page_position", D), ("page_1_products", L), ("pct_page_1", D), ("top_10_products", L),
+    ("pct_top_10", D), ("avg_price_usd", D), ("avg_discount_pct", D), ("avg_rating", D),
+    ("avg_num_ratings", D), ("avg_sales_volume", D), ("visibility_score", D),
+)
+
 
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema as SQL DDL text."""

@@ -19,9 +19,6 @@ from shelfscope import schemas
 from shelfscope.operators import reshape
 
 BROKEN_LINE = "broken_line"
-PAGE_LINE_SCHEMA = schemas.struct(*[(f.name, f.dataType) for f in schemas.SEARCH_PAGE_LINE.fields],
-                                  ("ingestion_date", schemas.DATE))
-
 # Header checked against the given names; quotes doubled inside quoted fields;
 # only an unquoted empty field is NULL (the null marker is a character that
 # never occurs in text), so a quoted empty field stays empty text.
@@ -30,23 +27,31 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Line-delimited JSON result pages under landing-day folders, as nested rows.
+def read_page_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed JSON line: its page, or its text in ``broken_line`` if it is not one complete object.
 
-    A line that is not readable JSON stops the read; ``read_page_lines`` sets
-    such lines aside instead.
+    A field of another type than declared is NULL; the rest of its page stays.
     """
-    pages = spark.read.schema(PAGE_LINE_SCHEMA).option("mode", "FAILFAST").json(root)
-    return pages.select("ingestion_date", "metadata", "data")
+    lines = spark.read.schema("value string, ingestion_date date").text(root)
+    # Put into an array, a line is one value; with a second value behind it there are two.  Both only hold
+    # if the line does not close the array itself.
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit(end))) for end in ("]", ",0]"))
+    whole = F.coalesce((alone == 1) & (followed == 2), F.lit(False)) & F.ltrim("value").startswith("{")
+    page = F.when(whole, F.from_json("value", schemas.SEARCH_PAGE_LINE))
+    return lines.select("ingestion_date", page.alias("page"), F.when(~whole, F.col("value")).alias(BROKEN_LINE)).select(
+        "ingestion_date", "page.metadata", "page.data", BROKEN_LINE)
 
 
-def read_page_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed JSON line: its page, or its text in ``broken_line`` if it is not readable."""
-    schema = schemas.struct(*[(f.name, f.dataType) for f in PAGE_LINE_SCHEMA.fields],
-                            (BROKEN_LINE, schemas.S))
-    lines = (spark.read.schema(schema).option("mode", "PERMISSIVE")
-             .option("columnNameOfCorruptRecord", BROKEN_LINE).json(root))
-    return lines.select("ingestion_date", "metadata", "data", BROKEN_LINE)
+def read_api_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Line-delimited JSON result pages under landing-day folders, as nested rows.
+
+    A line that is not one complete object stops the read; ``read_page_lines``
+    sets such lines aside instead.
+    """
+    stop = F.raise_error(F.concat(F.lit("not one complete JSON object: "), F.left(BROKEN_LINE, F.lit(200))))
+    lines = read_page_lines(spark, root)
+    return lines.select("ingestion_date", *[
+        F.when(F.col(BROKEN_LINE).isNull(), F.col(c)).otherwise(stop).alias(c) for c in ("metadata", "data")])
 
 
 def csv_headers(spark: SparkSession, root: str, start: dt.date | None = None,

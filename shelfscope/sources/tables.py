@@ -18,15 +18,17 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "load_batch"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to a path, in whatever store Spark reaches it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored table read back with its declared schema; empty if nothing was written."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err) \
-                and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -35,14 +37,15 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
 
     With its declared schema no file has to be opened to plan the read.
     """
+    if not exists(spark, path):
+        return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())]))
     try:
         return reader.parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err) \
-                and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         return None
 

@@ -35,11 +35,15 @@ def test_no_csv_files_give_no_rows(spark, tmp_path):
 
 
 def test_broken_page_lines_are_set_aside(spark, tmp_path):
-    # Made-up pages: a whole one, one that is cut off, and one without products.
+    # Made-up pages: a whole one, one that is cut off, one without products, one with a field of another
+    # type, two on one line, one with more text behind it, a list of pages, and an empty line.
     land(tmp_path, DAY, "a.json", '{"metadata":{"search_term":"mug"},"data":{"products":[{"asin":"A1"},{"asin":"A2"}]}}\n'
          '{"metadata":{"search_term":"mug"},"data":{"products":[{"asin":"A3"}\n'
-         '{"metadata":null}\n')
+         '{"metadata":null}\n'
+         ' {"metadata":{"page_number":"one"},"data":{"products":[{"asin":"A4"}]}}\n'
+         '{"data":{"products":[{"asin":"A5"}]}} {"data":{"products":[{"asin":"A6"}]}}\n'
+         '{"data":{"products":[{"asin":"A7"}]}}]\n[{"data":{"products":[{"asin":"A8"}]}}]\n\n')
     counts = quality.load_readable_pages(spark, str(tmp_path)).collect()
-    assert [tuple(r) for r in counts] == [(DAY, 3, 1, 2)]
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILFAST"):
+    assert [tuple(r) for r in counts] == [(DAY, 8, 5, 3)]
+    with pytest.raises(Exception, match="not one complete JSON object"):
         captures.read_api_pages(spark, str(tmp_path)).collect()
