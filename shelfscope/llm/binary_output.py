@@ -82,7 +82,7 @@ def packed_matrices(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, group_byte
     * doc_ids, doc_starts: which document each piece is from, and how many of
       its ids come before.
 
-    Documents are dealt into groups of about ``group_bytes`` of text by a hash
+    Repeated rows are packed like others.  Documents are dealt into groups of about ``group_bytes`` of text by a hash
     of the piece, and each group is packed on its own.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -103,10 +103,10 @@ def packed_matrices(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, group_byte
             positions = np.concatenate([np.arange(n) for n in (*sizes, rest)]).astype("<u2")
             rows.append(((key[0] << 32) + number, ids + np.full(rest, PAD_ID, "<u2").tobytes(),
                          np.concatenate([[0], np.cumsum(sizes)]), positions.tobytes(),
-                         [None if pd.isna(names[i]) else int(names[i]) for i in items], [starts[i] for i in items]))
+                         [None if names[i] is None else int(names[i]) for i in items], [starts[i] for i in items]))
         return pd.DataFrame(rows, columns=["sequence_id", "ids", "cu_seqlens", "position_ids", "doc_ids", "doc_starts"])
 
-    pieces = token_pieces(docs, folder, capacity)
+    pieces = token_pieces(docs.withColumn("doc_id", F.col("doc_id").cast("string")), folder, capacity)
     return pieces.mapInPandas(narrow, pieces.schema).withColumn(
         "pack_group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups))
     ).groupBy("pack_group").applyInPandas(matrices, SCHEMA)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.components import connected_components
+from shelfscope.llm.vectors import by_length
 from shelfscope.session import read_table, stored
 
 MIN_COSINE = 0.9
@@ -27,19 +28,19 @@ DIRECTIONS = 8
 FIT_ROWS = 4096
 INTERVAL_ROWS = 4096
 LEAF_ROWS = 512
+LINKS = "vec_id long, n long, other long"
 
 
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, v) of the vectors that have a cosine with others.
 
-    Left out are null and zero vectors, those with null or non-finite
-    components, and those of another length than most.
+    Left out are null and zero vectors and those with null or non-finite
+    components.
     """
     named = vectors.where("vec_id is not null and embedding is not null").select(
         "vec_id", F.col("embedding").cast("array<double>").alias("v"))
-    length = named.agg(F.mode(F.size("v"), True)).first()[0]
     return named.where(
-        (F.size("v") == F.lit(length)) & F.exists("v", lambda x: x != 0)
+        F.exists("v", lambda x: x != 0)
         & F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)))
 
 
@@ -168,13 +169,20 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, interval_ro
     many other vectors have a cosine of at least ``min_cosine`` with it, and
     the smallest vec_id reachable by such links, itself included.  Vectors
     without a cosine (see ``usable``) and rows without a vec_id have no links.
-    Equal vectors are linked.  vec_id should be unique; the links of rows that
+    Equal vectors are linked; those of different lengths are not compared.  vec_id should be unique; the links of rows that
     share one are added up.
     """
     everything = vectors.select("vec_id")
-    valid = usable(vectors)
-    if valid.isEmpty():
-        return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    found = by_length(usable(vectors), lambda valid: links(valid, min_cosine, interval_rows), LINKS)
+    counts = stored(found.groupBy("vec_id").agg(F.sum("n").alias("n")), "link_counts")
+    groups = connected_components(found.where("other is not null"), "vec_id", "other")
+    return everything.join(counts, "vec_id", "left").join(
+        groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
+        "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+
+
+def links(valid: DataFrame, min_cosine: float, interval_rows: int) -> DataFrame:
+    """For vectors of one length: how many links each has, and links that connect each group (other)."""
     epsilon = float(np.sqrt(2 - 2 * min_cosine))
     directions = principal_directions(valid, DIRECTIONS, FIT_ROWS)
     blocks = intervals(valid, directions, epsilon, interval_rows)
@@ -197,13 +205,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, interval_ro
     sides = [blocks.select(F.col("interval").alias(s), F.col("ids").alias(f"ids_{s}"),
                            F.col("vectors").alias(f"vectors_{s}")) for s in ("a", "b")]
     pairs = stored(near_intervals(blocks, epsilon), "near_intervals")
-    found = stored(pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(
-        joined, "vec_id long, n long, other long"), "near_vectors")
-    counts = stored(found.groupBy("vec_id").agg(F.sum("n").alias("n")), "link_counts")
-    groups = connected_components(found.where("other is not null"), "vec_id", "other")
-    return everything.join(counts, "vec_id", "left").join(
-        groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
-        "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    return stored(pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(joined, LINKS), "near_vectors")
 
 
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

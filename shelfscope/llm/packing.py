@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,13 +53,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     """
     groups = max(1, round(pieces.count() / group_pieces))
 
-    def placed(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    def placed(group: pa.Table) -> pa.Table:
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), capacity)
-        return group.drop(columns="pack_group").assign(sequence_id=(key[0] << 32) + bins, offset=offsets)
+        first = group["pack_group"][0].as_py() << 32
+        return group.drop(["pack_group"]).append_column("sequence_id", pa.array(first + bins)).append_column(
+            "offset", pa.array(offsets))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
-    return dealt.groupBy("pack_group").applyInPandas(placed, f"{schema}, sequence_id long, offset long")
+    # The place in the stored table deals out rows that are equal in all columns.
+    dealt = pieces.withColumn("pack_group", F.pmod(
+        F.xxhash64(*pieces.columns, F.monotonically_increasing_id()), F.lit(groups)))
+    return dealt.groupBy("pack_group").applyInArrow(placed, f"{schema}, sequence_id long, offset long")
 
 
 def packed_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 VOCABULARY = "byte_bpe_50k"
 END_ID = 1
@@ -73,5 +74,7 @@ def token_pieces(docs: DataFrame, folder: str | None = None, capacity: int = SEQ
 
     columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary")
+    # As text an id passes unchanged also beside nulls, where pandas would turn numbers into floats.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        cut, "doc_id string, start long, length long, doc_tokens long, ids binary").withColumn(
+        "doc_id", F.col("doc_id").cast(kind))

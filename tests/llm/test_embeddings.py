@@ -30,5 +30,8 @@ def test_vectors_without_a_cosine(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_vectors(frame).collect()}
     assert found == {i: (1, 1) if i in (1, 2) else (0, i) for i in (*range(1, 11), None)}
+    rarer = frame.union(spark.createDataFrame([(20, [0.5, 0.5, 1.0]), (21, [0.5, 0.5, 1.0]), (22, [2.0])], frame.schema))
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_vectors(rarer).collect()}
+    assert [found[i] for i in (1, 8, 20, 21, 22)] == [(1, 1), (1, 8), (1, 20), (1, 20), (1, 8)]
     assert embeddings.near_vectors(frame.limit(0)).count() == 0
     assert embeddings.near_vectors(frame.where("vec_id = 4")).collect()[0].n_links == 0

@@ -1,6 +1,6 @@
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -75,3 +75,13 @@ def test_bins_equal_plain_search(seed):
     found = binary_output.best_fit_decreasing(lengths, 100)
     assert sorted(i for b in found for i in b) == list(range(len(lengths)))
     assert sorted(100 - int(lengths[b].sum()) for b in found) == sorted(best_room)
+
+
+def test_large_ids_beside_nulls_and_repeated_rows(spark):
+    ids = [(1 << 60) + 1, (1 << 60) + 3, None, 7, 7]
+    docs = spark.createDataFrame([(i, "same text") for i in ids], "doc_id long, text string").coalesce(1)
+    packed = packing.packed_documents(docs).collect()
+    assert Counter(r.doc_id for r in packed) == Counter(ids)
+    assert len({(r.sequence_id, r.offset) for r in packed}) == len(ids)
+    rows = binary_output.packed_matrices(docs).collect()
+    assert Counter(i for r in rows for i in r.doc_ids) == Counter(ids)
