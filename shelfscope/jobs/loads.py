@@ -307,7 +307,7 @@ def warehouse_load(spark: SparkSession, tables_dir: str, url: str | None = None)
     folder, _ = dep.export_reporting(rows, batch)
     exported = spark.read.schema(schemas.REPORTING).parquet(folder)
     url = url or warehouse.in_process_url(os.path.basename(dep.root))
-    warehouse.load(exported, url, "product_visibility_daily")
+    warehouse.load(exported, url, "product_visibility_daily", name=batch)
     return warehouse.read(spark, url, "product_visibility_daily", schemas.REPORTING)
 
 

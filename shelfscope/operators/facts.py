@@ -27,6 +27,11 @@ def unique_terms(terms: DataFrame) -> DataFrame:
             .agg(F.min("search_key").alias("search_key")))
 
 
+def unique_titles(products: DataFrame) -> DataFrame:
+    """One title per product version (the least if a key was stored twice)."""
+    return products.groupBy("product_key").agg(F.min("product_title").alias("product_title"))
+
+
 def usd_amounts(listings: DataFrame, currencies: DataFrame) -> DataFrame:
     """Attach currency key and rate by exact code, and the three dollar amounts."""
     rates = currencies.select(F.col("currency_code").alias("actual_currency"),
@@ -67,10 +72,12 @@ def snapshot_fact(rows: DataFrame, products: DataFrame, terms: DataFrame,
     matching two stored versions appears twice).  Date and badge keys are
     computed from the row with the same expressions that key those
     dimensions, so no lookup join is needed; the calendar key is NULL outside
-    the calendar's span.
+    the calendar's span.  ``terms`` has each term once, see ``unique_terms``.
+    Pass it as a stored table: Spark can split a term with very many rows only
+    if it joins the tables as they are.
     """
     with_product = history.point_in_time(rows, products)
-    with_term = with_product.join(unique_terms(terms), "search_term", "left")
+    with_term = with_product.join(terms.select("search_term", "search_key"), "search_term", "left")
     day = F.col("date")
     in_span = day.between(F.lit(calendar_start), F.lit(calendar_end))
     with_money = usd_amounts(with_term, currencies)
@@ -108,16 +115,16 @@ def star_join(fact: DataFrame, products: DataFrame, terms: DataFrame, dates: Dat
     return resolved.select(*FACT_COLUMNS)
 
 
-def reporting_rows(fact: DataFrame, products: DataFrame, terms: DataFrame, dates: DataFrame,
+def reporting_rows(fact: DataFrame, titles: DataFrame, terms: DataFrame, dates: DataFrame,
                    badges: DataFrame) -> DataFrame:
     """Fact measures with term, product, badge and calendar attributes.
 
     A fact row of which one of these keys has no dimension row is left out, as
-    in ``star_join``; a single join to each dimension does both.
+    in ``star_join``; a single join to each dimension does both.  ``titles``
+    and ``terms`` have each key once (``unique_titles``, ``unique_terms``); pass
+    them as stored tables, as for ``snapshot_fact``.
     """
-    term_names = unique_terms(terms).select("search_key", "search_term")
-    titles = (products.groupBy("product_key")
-              .agg(F.min("product_title").alias("product_title")))
+    term_names = terms.select("search_key", "search_term")
     calendar = dates.drop("day_of_week", "day_of_year")
     badge_cols = badges.select("badge_key", "badge_combination", "is_best_seller",
                                "is_amazon_choice", "is_prime", "climate_pledge")

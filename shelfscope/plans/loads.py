@@ -24,6 +24,7 @@ from shelfscope.functions import measures, parsing
 from shelfscope.operators import cleaning, dimensions, facts, history, listings, metrics, reshape
 from shelfscope.plans import ledger as L
 from shelfscope.plans.audit import Ledger, audited_write
+from shelfscope.session import stored
 from shelfscope.sources import catalog, tables
 
 log = logging.getLogger(__name__)
@@ -88,13 +89,13 @@ class Deployment:
             catalog.declare(self.spark, self.names)
             self.publish(*STORED, *REPORTS)
 
-    def publish(self, *stored: str) -> None:
+    def publish(self, *changed: str) -> None:
         """Make the named tables show the logged loads, and only those.
 
         Of the product history this is the latest set of current versions and
         the closed ones of all loads.
         """
-        for name in stored if self.names is not None else ():
+        for name in changed if self.names is not None else ():
             rows = self._batches(name) if name in STORED else self._report_rows(name)
             found = catalog.stored_partitions(rows, catalog.partition_columns(name)) if rows is not None else set()
             if name in STORED:
@@ -170,6 +171,10 @@ class Deployment:
             measures.keyword_count("search_term").cast("int").alias("keyword_count"))
         return known.unionByName(self.new_terms_table())
 
+    def unique_terms(self) -> DataFrame:
+        """Each term with one key, stored for joins with a skewed side."""
+        return stored(facts.unique_terms(self.terms()), "terms")
+
     def products(self) -> DataFrame:
         """The whole product history: closed versions plus the current set.
 
@@ -179,20 +184,20 @@ class Deployment:
         load's closed rows, and the latest load's current rows.
         """
         closed = self.sources.product_versions.where(~F.coalesce(F.col("is_current"), F.lit(False)))
-        stored = self._logged("dim_product", settings.STAGE_PRODUCTS)
-        if stored is not None:
+        loaded = self._logged("dim_product", settings.STAGE_PRODUCTS)
+        if loaded is not None:
             closed = closed.unionByName(
-                stored.where(F.col("state") == "closed").select(*self._product_cols()))
+                loaded.where(F.col("state") == "closed").select(*self._product_cols()))
         return closed.select(*schemas.PRODUCT_COLUMNS).unionByName(self.current_products())
 
     def current_products(self) -> DataFrame:
         """The current versions after the latest product load (or as stored before any)."""
-        stored = self._logged("dim_product", settings.STAGE_PRODUCTS)
-        latest = None if stored is None else stored.agg(F.max(tables.BATCH_COLUMN)).first()[0]
+        loaded = self._logged("dim_product", settings.STAGE_PRODUCTS)
+        latest = None if loaded is None else loaded.agg(F.max(tables.BATCH_COLUMN)).first()[0]
         if latest is None:
             return (history.current_versions(self.sources.product_versions)
                     .select(*schemas.PRODUCT_COLUMNS))
-        return (stored.where((F.col("state") == "current") & (F.col(tables.BATCH_COLUMN) == F.lit(latest)))
+        return (loaded.where((F.col("state") == "current") & (F.col(tables.BATCH_COLUMN) == F.lit(latest)))
                 .select(*self._product_cols()))
 
     @staticmethod
@@ -311,7 +316,7 @@ class Deployment:
         versions = self.products()
         if mark.ts is not None:
             versions = versions.where(F.col("valid_upto").isNull() | (F.col("valid_upto") > F.lit(mark.ts)))
-        fact = facts.snapshot_fact(inc, versions, self.terms(), self.currencies(),
+        fact = facts.snapshot_fact(inc, versions, self.unique_terms(), self.currencies(),
                                    self.calendar_start, self.calendar_end)
         name = batch_name(mark)
 
@@ -329,7 +334,8 @@ class Deployment:
         """Append the reporting rows of resolved facts after the reporting mark."""
         mark = self.ledger.mark(settings.STAGE_REPORTING)
         new = L.after_mark(self.fact(), mark, ts_column="snapshot_timestamp", day_column="snapshot_date")
-        rows = facts.reporting_rows(new, self.products(), self.terms(), self.dates(), self.badges())
+        titles = stored(facts.unique_titles(self.products()), "titles")
+        rows = facts.reporting_rows(new, titles, self.unique_terms(), self.dates(), self.badges())
         name = batch_name(mark)
 
         def write() -> dict:
@@ -408,8 +414,8 @@ class Deployment:
         for name, rows, schema in (("dim_date", self.dates(), schemas.DIM_DATE),
                                    ("dim_badge_flags", self.badges(), schemas.DIM_BADGE),
                                    ("dim_currency_rate", self.currencies(), schemas.DIM_CURRENCY)):
-            stored = tables.read_store(self.spark, self.path(name), schema)
-            if not (rows.exceptAll(stored).isEmpty() and stored.exceptAll(rows).isEmpty()):
+            held = tables.read_store(self.spark, self.path(name), schema)
+            if not (rows.exceptAll(held).isEmpty() and held.exceptAll(rows).isEmpty()):
                 tables.replace_rows(rows, self.path(name))
                 if self.names is not None:
                     self.spark.catalog.refreshTable(self.names.name(name))

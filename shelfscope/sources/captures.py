@@ -32,7 +32,9 @@ def read_page_lines(spark: SparkSession, root: str) -> DataFrame:
 
     A field of another type than declared is NULL; the rest of its page stays.
     """
-    lines = spark.read.schema("value string, ingestion_date date").text(root)
+    lines = spark.read.text(root)
+    if "ingestion_date" not in lines.columns:  # nothing has landed yet
+        lines = lines.withColumn("ingestion_date", F.lit(None).cast("date"))
     # Put into an array, a line is one value; with a second value behind it there are two.  Both only hold
     # if the line does not close the array itself.
     alone, followed = (F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit(end))) for end in ("]", ",0]"))

@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from shelfscope import schemas
+from shelfscope import schemas, session
 from shelfscope.jobs import captures, common
 from shelfscope.operators import facts, history
 from shelfscope.sources import captures as landed
@@ -82,3 +82,29 @@ def test_report_refresh_reads_only_touched_days(spark, sf001):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert re.search(r"PartitionFilters: \[[^\]]*date#\d+ (=|IN) ", text), text
     assert [r.date for r in report.collect()] == [days[1]]
+
+
+def test_a_term_with_most_rows_is_split(spark):
+    """Made-up listings of which nine in ten have the same term."""
+    term = F.when(F.col("id") % 10 == 0, F.concat(F.lit("term "), F.col("id") % 500)).otherwise("hot")
+    row = spark.range(40000).repartition(8).withColumns({
+        "search_term": term, "asin": F.col("id").cast("string"), "run_timestamp": F.lit(dt.datetime(2026, 1, 5))})
+    silver = row.select(*[(F.col(f.name) if f.name in row.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in schemas.SILVER.fields])
+    terms = session.stored(row.select("search_term").distinct().withColumn("search_key", F.xxhash64("search_term")), "terms")
+    nothing = [spark.createDataFrame([], s) for s in (schemas.PRODUCT_VERSIONS, schemas.DIM_CURRENCY)]
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        fact = facts.snapshot_fact(silver, nothing[0], terms, nothing[1])
+        assert len(fact.where("search_key is not null").collect()) == 40000
+        counted = fact.agg(F.count("search_key"), F.max("asin"), F.max("snapshot_id"))
+        assert counted.collect()[0][0] == 40000
+        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in small:
+            spark.conf.unset(key)

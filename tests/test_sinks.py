@@ -1,7 +1,9 @@
 """Export and warehouse round trips equal the reporting rows."""
 
+import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfscope import schemas
@@ -29,6 +31,44 @@ def test_export_retry_and_warehouse_round_trip(spark, sf001):
     assert Counter(rows_of_spark(back)) == expected
 
 
+def days(spark, *rows):
+    """Reporting rows as (day of January, asin, price); everything else is NULL."""
+    return spark.createDataFrame([tuple({"date": dt.date(2026, 1, d), "asin": a, "product_price_usd": p, "is_prime": True,
+                                         "snapshot_timestamp": dt.datetime(2026, 1, d, 6)}.get(c)
+                                        for c in schemas.REPORTING_COLUMNS) for d, a, p in rows], schemas.REPORTING)
+
+
+def in_warehouse(spark, url):
+    held = warehouse.read(spark, url, "product_visibility_daily", schemas.REPORTING)
+    return sorted((r.date.day, r.asin, r.product_price_usd) for r in held.collect())
+
+
+def test_a_batch_arrives_once_or_not_at_all(spark):
+    url, batch = warehouse.in_process_url("oncetest"), days(spark, (1, "A", 1.5), (1, "A", 1.5), (2, "B", None))
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        with warehouse.transaction(spark, url) as step:
+            warehouse.load(batch, url, "product_visibility_daily", name="first")
+            step.run("""INSERT INTO product_visibility_daily ("asin") VALUES ('X')""")
+            raise RuntimeError("stopped midway")
+    expected = [(1, "A", 1.5), (1, "A", 1.5), (2, "B", None)]
+    assert sorted(in_warehouse(spark, url), key=str) == expected
+    assert warehouse.load(batch, url, "product_visibility_daily", name="first") == 0
+    assert warehouse.load(batch.limit(1), url, "product_visibility_daily", name="second") == 1
+    assert len(in_warehouse(spark, url)) == 4
+
+
+def test_only_differing_days_are_replaced(spark):
+    url = warehouse.in_process_url("daystest")
+    right = days(spark, (1, "A", 1.0), (1, "A", 1.0), (2, "B", 2.0), (3, "C", 3.0))
+    wrong = days(spark, (1, "A", 1.0), (1, "A", 1.0), (2, "B", None), (2, "B", 2.0), (9, "Z", 9.0))
+    warehouse.load(wrong, url, "product_visibility_daily")
+    found = [tuple(r)[1:] for r in warehouse.reconcile_days(right, url, "product_visibility_daily").orderBy("date").collect()]
+    assert found == [(2, 2, 2, False), (1, 2, 1, True), (1, 0, 1, True)]
+    assert in_warehouse(spark, url) == [(1, "A", 1.0), (1, "A", 1.0), (2, "B", 2.0), (3, "C", 3.0)]
+    again = warehouse.reconcile_days(right, url, "product_visibility_daily").collect()
+    assert not any(r.mended for r in again)
+
+
 def test_partitioned_write_makes_few_files(spark, tmp_path):
     df = spark.range(20000).select((F.col("id") % 5).alias("d"), F.col("id")).repartition(8)
     path = str(tmp_path / "t")
