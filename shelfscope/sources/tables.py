@@ -19,9 +19,10 @@ BATCH_COLUMN = "load_batch"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything was written to a path, in whatever store Spark reaches it."""
+    """Whether anything was written to a path or a pattern of paths, in whatever store Spark reaches it."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    return found is not None and len(found) > 0
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
