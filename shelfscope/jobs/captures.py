@@ -76,7 +76,7 @@ def keyword_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole silver job: store the silver table partitioned by date and read it back."""
     store = session.new_store(spark, "silver")
-    silver = silver_rows(spark, tables_dir)
+    silver = listings.silver_with_unknown_runs(clean_rows(spark, tables_dir))
     stats = tables.append_observed(silver, store, partition_by=["date"],
                                    max_columns=["run_timestamp", "date"])
     log.info("silver stored %s rows, latest run %s, latest landing day %s",

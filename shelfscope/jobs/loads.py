@@ -404,10 +404,21 @@ FROM (SELECT date, is_best_seller, is_amazon_choice, is_prime, climate_pledge, c
 # over the given tables with the ledger marks of its stage.
 # ---------------------------------------------------------------------------
 
-def _sql_key(*exprs: str) -> str:
+def _sql_digest(*exprs: str) -> str:
     parts = [f"coalesce(CAST(length(CAST({e} AS VARCHAR)) AS VARCHAR) || ':' || CAST({e} AS VARCHAR), 'N')"
              for e in exprs]
-    return f"CAST(('0x' || substr(md5(concat_ws('|', {', '.join(parts)})), 1, 15)) AS BIGINT)"
+    return f"md5(concat_ws('|', {', '.join(parts)}))"
+
+
+def _sql_key(*exprs: str) -> str:
+    return f"CAST(('0x' || substr({_sql_digest(*exprs)}, 1, 15)) AS BIGINT)"
+
+
+def _sql_snapshot_id(*exprs: str) -> str:
+    digest = _sql_digest(*exprs)
+    part = f"CAST(('0x' || substr({digest}, 1, 3)) AS BIGINT)"
+    return (f"CAST(floor(epoch(f.run_timestamp)) AS BIGINT) * (1 << 30) + {part} * (1 << 18) - 1"
+            f" + row_number() OVER (PARTITION BY f.run_timestamp, {part} ORDER BY {digest})")
 
 
 def _sql_increment(name: str, stage: str, source: str = "silver") -> str:
@@ -489,7 +500,7 @@ g_keyed AS (
     ON v.asin = p.asin AND v.valid_from <= p.run_timestamp
    AND (v.valid_upto IS NULL OR p.run_timestamp < v.valid_upto)),
 g_fact AS (
-  SELECT """ + _sql_key("f.asin", "f.search_term", "f.run_timestamp", "k.product_key") + """ AS snapshot_id,
+  SELECT """ + _sql_snapshot_id("f.asin", "f.search_term", "f.run_timestamp", "k.product_key") + """ AS snapshot_id,
          k.product_key, f.asin, t.search_key,
          CASE WHEN f.date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'
               THEN CAST(strftime(f.date, '%Y%m%d') AS BIGINT) END AS date_key,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope import settings
@@ -12,6 +12,8 @@ from shelfscope.functions import keys, measures
 from shelfscope.operators import dimensions, history
 from shelfscope.schemas import FACT_COLUMNS, REPORTING_COLUMNS
 
+#: A snapshot id ends in the part of its run and the place in that part.
+PART_BITS, PLACE_BITS = 12, 18
 FLAGS_IN_LISTINGS = ["is_best_seller", "is_amazon_choice", "is_prime", "climate_pledge_friendly"]
 
 
@@ -63,6 +65,23 @@ def restated_dollars(rows: DataFrame, rates: dict[str, float], amounts: dict[str
     return rows.withColumns({**new, "restated": changed})
 
 
+def snapshot_id(*columns: str) -> Column:
+    """Distinct numbers for the rows of whole runs, the same whenever these rows are numbered again.
+
+    A number holds the second of the run, one of 4,096 parts of the run that
+    the row's digest places it in, and its place in that part.  A load takes
+    runs whole, so no two loads number rows of the same run; and a run that
+    holds most rows is numbered by as many tasks as it has parts.
+    """
+    digest = keys.row_digest(*columns)
+    part = F.conv(F.substring(digest, 1, 3), 16, 10).cast("bigint")
+    place = F.row_number().over(Window.partitionBy("run_timestamp", part).orderBy(digest)) - 1
+    second = F.coalesce(F.unix_seconds(F.col("run_timestamp").cast("timestamp")), F.lit(0))
+    number = F.shiftleft(second, PART_BITS + PLACE_BITS) + F.shiftleft(part, PLACE_BITS) + place
+    return F.when(place < 2 ** PLACE_BITS, number).otherwise(
+        F.raise_error(F.lit("a run has more rows than snapshot ids")).cast("bigint"))
+
+
 def snapshot_fact(rows: DataFrame, products: DataFrame, terms: DataFrame,
                   currencies: DataFrame, calendar_start: dt.date = settings.CALENDAR_START,
                   calendar_end: dt.date = settings.CALENDAR_END) -> DataFrame:
@@ -82,7 +101,7 @@ def snapshot_fact(rows: DataFrame, products: DataFrame, terms: DataFrame,
     in_span = day.between(F.lit(calendar_start), F.lit(calendar_end))
     with_money = usd_amounts(with_term, currencies)
     out = with_money.select(
-        keys.hash_key("asin", "search_term", "run_timestamp", "product_key").alias("snapshot_id"),
+        snapshot_id("asin", "search_term", "run_timestamp", "product_key").alias("snapshot_id"),
         "product_key", "asin", "search_key",
         F.when(in_span, keys.date_key(day)).alias("date_key"),
         dimensions.badge_key_of(FLAGS_IN_LISTINGS).alias("badge_key"),

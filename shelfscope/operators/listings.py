@@ -67,6 +67,40 @@ def landed_late(rows: DataFrame) -> DataFrame:
             .drop("_day", "_mark"))
 
 
+def search_rank_in_parts(listings: DataFrame, name: str = "rank_by_keyword") -> DataFrame:
+    """The ranks of ``search_rank`` for pages of any size.
+
+    A page is cut into parts by place and the first letters of the product id,
+    which follow each other in ranking order.  A listing's rank is its number
+    within its part plus the listings in the parts before.
+    """
+    parts = listings.withColumn("_letters", F.substring("asin", 1, 5))
+    part = [*settings.PAGE_RANK_KEY, "page_position", "_letters"]
+    earlier = (Window.partitionBy(*settings.PAGE_RANK_KEY)
+               .orderBy(F.col("page_position").asc_nulls_first(), "_letters")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = (parts.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*[F.col(c).alias(f"_of_{c}") for c in part],
+                      F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    own = F.row_number().over(Window.partitionBy(*part).orderBy("asin"))
+    return (parts.withColumn("_own", own)
+            .join(before, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in part])
+            .withColumn(name, (F.col("_before") + F.col("_own")).cast("int"))
+            .select(*listings.columns, name))
+
+
 def silver_from_clean(clean: DataFrame) -> DataFrame:
     """Deduplicate and rank clean listings in a single shuffle by capture."""
     return search_rank(deduplicate(cluster_by_capture(clean)))
+
+
+def silver_with_unknown_runs(clean: DataFrame) -> DataFrame:
+    """The rows of ``silver_from_clean``, however many listings have no readable run.
+
+    These count as one capture per term, which has no bound on its size.  They
+    are read once more and take a way of their own, on which no task needs to
+    hold a whole term or page.
+    """
+    unknown = deduplicate(clean.where(F.col("run_timestamp").isNull()))
+    return silver_from_clean(clean.where(F.col("run_timestamp").isNotNull())).unionByName(
+        search_rank_in_parts(unknown))

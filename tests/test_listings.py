@@ -79,3 +79,20 @@ def test_badge_aggregate_example(spark):
     r = report[0]
     assert (r.total_products, r.pct_page_1, r.pct_top_10) == (3, 66.67, 100.0)
     assert abs(r.visibility_score - 2.5 / 3) < 1e-12
+
+
+def test_listings_without_a_run_rank_as_one_capture(spark):
+    """Made-up listings, most of one term and without a run, against the windows over whole pages."""
+    n = F.col("id")
+    made = spark.range(6000).withColumns({
+        "asin": F.concat(F.lit("B0"), F.lpad(F.conv(n * 7919 % 2500, 10, 36), 6, "0")),
+        "search_term": F.when(n % 10 > 0, "hot").when(n % 20 > 0, "mug"),
+        "run_timestamp": F.when(n % 7 == 0, F.lit(dt.datetime(2026, 1, 5)).cast("timestamp_ntz")),
+        "page": F.when(n % 11 > 0, n % 3), "page_position": F.when(n % 13 > 0, n % 40)})
+    clean = made.select(*[(F.col(f.name) if f.name in made.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in schemas.SILVER.fields if f.name != "rank_by_keyword"])
+    got = listings.silver_with_unknown_runs(clean)
+    whole = listings.silver_from_clean(clean)
+    assert got.schema == whole.schema
+    assert got.exceptAll(whole).isEmpty() and whole.exceptAll(got).isEmpty()
+    assert got.where("run_timestamp is null").count() > 2000

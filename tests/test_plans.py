@@ -108,3 +108,15 @@ def test_a_term_with_most_rows_is_split(spark):
     finally:
         for key in small:
             spark.conf.unset(key)
+
+
+def test_facts_of_one_run_have_distinct_lasting_ids(spark):
+    """Made-up listings of two runs, one with nearly all rows, numbered twice from different partitions."""
+    run = F.when(F.col("id") % 100 == 0, F.lit(dt.datetime(2026, 1, 6))).otherwise(F.lit(dt.datetime(2026, 1, 5)))
+    rows = spark.range(30000).select("id", F.col("id").cast("string").alias("asin"), run.alias("run_timestamp"))
+    ids = [rows.repartition(n).withColumn("number", facts.snapshot_id("asin", "run_timestamp")).drop("run_timestamp")
+           for n in (3, 7)]
+    assert ids[0].select("number").distinct().count() == 30000
+    assert ids[0].exceptAll(ids[1]).isEmpty()
+    alone = rows.where(F.col("id") % 100 == 0).withColumn("number", facts.snapshot_id("asin", "run_timestamp"))
+    assert alone.drop("run_timestamp").exceptAll(ids[0]).isEmpty()
