@@ -154,3 +154,10 @@ def test_replay_by_day_equals_one_shot_load(spark, sf001):
 def stored_versions(spark, folder):
     from shelfscope.jobs import common
     return common.read(spark, folder, "product_versions", schemas.PRODUCT_VERSIONS)
+
+
+def test_a_load_places_runs_and_versions_by_product_once(spark):
+    rows = spark.createDataFrame([], schemas.SILVER)
+    folded = history.fold_history(spark.createDataFrame([], schemas.PRODUCT_VERSIONS).repartition(3), rows.repartition(3))
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 2
