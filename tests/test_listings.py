@@ -96,3 +96,10 @@ def test_listings_without_a_run_rank_as_one_capture(spark):
     assert got.schema == whole.schema
     assert got.exceptAll(whole).isEmpty() and whole.exceptAll(got).isEmpty()
     assert got.where("run_timestamp is null").count() > 2000
+
+
+def test_captures_are_placed_once_by_other_columns(spark):
+    clean = spark.createDataFrame([], schemas.CLEAN_LISTINGS).withColumn("part", F.length("search_term"))
+    silver = listings.silver_from_clean(clean, by=("part",))
+    assert silver._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert silver.columns == [*schemas.SILVER_COLUMNS[:-1], "part", "rank_by_keyword"]
