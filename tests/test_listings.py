@@ -103,3 +103,14 @@ def test_captures_are_placed_once_by_other_columns(spark):
     silver = listings.silver_from_clean(clean, by=("part",))
     assert silver._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert silver.columns == [*schemas.SILVER_COLUMNS[:-1], "part", "rank_by_keyword"]
+
+
+def test_landing_days_are_looked_up_without_moving_listings(spark):
+    rows = spark.createDataFrame([], schemas.struct(("ingestion_date", schemas.DATE), ("run_timestamp", schemas.TS)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = listings.landed_late(rows.repartition(2))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
