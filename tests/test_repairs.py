@@ -13,7 +13,7 @@ from shelfscope.jobs import captures, common, loads
 from shelfscope.operators import listings
 from shelfscope.plans import repairs
 from shelfscope.plans.loads import Deployment
-from shelfscope.sources import catalog
+from shelfscope.sources import catalog, tables
 from tests.compare import rows_of_spark
 
 RUN = "2026-01-{:02d}T06-00-00Z"
@@ -141,3 +141,20 @@ def test_marks_of_seeded_tables_hold(spark, sf001):
     dep.seed_silver(captures.silver_rows(spark, sf001).where(F.col("run_timestamp") <= F.lit(mark)))
     dep.load_silver()
     assert dep.silver().count() == captures.silver_rows(spark, sf001).where("run_timestamp is not null").count()
+
+
+def test_restated_rows_stay_where_their_files_held_them(spark, monkeypatch):
+    dep = deployment(spark, landed(spark, *FIRST))
+    loads.run_chain(dep)
+    shuffled, balanced = [], tables.balanced
+    monkeypatch.setattr(tables, "balanced", lambda df, by: shuffled.append(list(by)) or balanced(df, by))
+    repairs.correct_rates(dep, {"EUR": 1.255})
+    assert {r.product_price_usd for r in dep.fact().collect()} == {12.55}
+    assert not [by for by in shuffled if tables.BATCH_COLUMN in by]
+
+
+def test_stored_tables_are_well_compressed(spark):
+    dep = deployment(spark, landed(spark, *FIRST))
+    loads.run_chain(dep)
+    for name in ("silver_products", "dim_product", "fact_product_snapshot", "product_visibility_daily"):
+        assert all(f.endswith(".zstd.parquet") for f in dep.logged_batches(name).inputFiles())
