@@ -161,3 +161,14 @@ def test_a_load_places_runs_and_versions_by_product_once(spark):
     folded = history.fold_history(spark.createDataFrame([], schemas.PRODUCT_VERSIONS).repartition(3), rows.repartition(3))
     plan = folded._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_unchanged_attributes_reach_a_load_as_one_row(spark):
+    runs = [("X", "A", hour) for hour in range(1, 5)] + [("X", "B", 3), ("Y", "A", 2)]
+    folded = history.fold_history(empty_history(spark), listings(spark, runs))
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert "collect_set(run_timestamp" in plan
+    # The third run shows two titles; the one with the least hash counts.
+    least = history.observations(listings(spark, runs)).where(F.col("run_timestamp") == F.lit(at(3))).first()
+    titles = {r.valid_from: r.product_title for r in folded.where("asin = 'X'").collect()}
+    assert titles.get(at(3), titles[at(1)]) == least.product_title
