@@ -84,6 +84,40 @@ def test_report_refresh_reads_only_touched_days(spark, sf001):
     assert [r.date for r in report.collect()] == [days[1]]
 
 
+def test_reporting_rows_shuffle_their_measures_once(spark, sf001):
+    dep = common.deployment(spark, sf001, "shuffle-test")
+    silver, terms = session.stored(captures.silver_rows(spark, sf001), "silver"), dep.unique_terms()
+    fact = facts.snapshot_fact(silver, dep.products(), terms, dep.currencies())
+    titles = session.stored(facts.unique_titles(dep.products()), "titles")
+    rows = facts.reporting_rows(session.stored(fact, "fact"), titles, terms, dep.dates(), dep.badges())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as out:
+            rows.explain("formatted")
+        # Only fact rows have a place on the page.
+        shuffles = re.findall(r"\) Exchange\nInput[^\n]*", out.getvalue())
+        assert sum("page_position" in s for s in shuffles) == 1, shuffles
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_product_with_two_versions_in_force_gives_two_facts(spark):
+    """Made-up listings: A has two open versions with one key, B a closed one, and C and a row without id have none."""
+    day = dt.datetime(2026, 1, 5)
+    listed = spark.createDataFrame([("A", "mug", day), ("A", "cup", day), ("B", "mug", day), ("C", "mug", day), (None, "mug", day)],
+                                   "asin string, search_term string, run_timestamp timestamp_ntz")
+    silver = listed.select(*[(F.col(f.name) if f.name in listed.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in schemas.SILVER.fields])
+    start = dt.datetime(2026, 1, 1)
+    held = spark.createDataFrame([(1, "A", start, None), (1, "A", start, None), (2, "B", start, day), (None, "B", start, None)],
+                                 "product_key long, asin string, valid_from timestamp_ntz, valid_upto timestamp_ntz")
+    terms = spark.createDataFrame([("mug", 7)], "search_term string, search_key long")
+    fact = facts.snapshot_fact(silver, held, terms, spark.createDataFrame([], schemas.DIM_CURRENCY))
+    found = sorted((str(r.asin), r.product_key or 0, r.search_key or 0) for r in fact.collect())
+    assert found == [("A", 1, 0), ("A", 1, 0), ("A", 1, 7), ("A", 1, 7), ("B", 0, 7), ("C", 0, 7), ("None", 0, 7)]
+    assert fact.select("snapshot_id").distinct().count() == 7
+
+
 def test_a_term_with_most_rows_is_split(spark):
     """Made-up listings of which nine in ten have the same term."""
     term = F.when(F.col("id") % 10 == 0, F.concat(F.lit("term "), F.col("id") % 500)).otherwise("hot")
