@@ -172,3 +172,18 @@ def test_unchanged_attributes_reach_a_load_as_one_row(spark):
     least = history.observations(listings(spark, runs)).where(F.col("run_timestamp") == F.lit(at(3))).first()
     titles = {r.valid_from: r.product_title for r in folded.where("asin = 'X'").collect()}
     assert titles.get(at(3), titles[at(1)]) == least.product_title
+
+
+def test_point_in_time_shuffles_runs_once_to_their_versions(spark):
+    """Made-up listing and version; four shuffles: runs and versions to each other, keys and listings to each other."""
+    day = dt.datetime(2026, 1, 5)
+    listings = spark.createDataFrame([("A", day)], "asin string, run_timestamp timestamp_ntz")
+    held = spark.createDataFrame([(1, "A", day, None)],
+                                 "product_key long, asin string, valid_from timestamp_ntz, valid_upto timestamp_ntz")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = history.point_in_time(listings, held)
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+        assert [r.product_key for r in joined.collect()] == [1]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
