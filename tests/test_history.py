@@ -175,7 +175,7 @@ def test_unchanged_attributes_reach_a_load_as_one_row(spark):
 
 
 def test_point_in_time_shuffles_runs_once_to_their_versions(spark):
-    """Made-up listing and version; four shuffles: runs and versions to each other, keys and listings to each other."""
+    """Made-up listing and version; two shuffles: listings and versions to each other, both by product."""
     day = dt.datetime(2026, 1, 5)
     listings = spark.createDataFrame([("A", day)], "asin string, run_timestamp timestamp_ntz")
     held = spark.createDataFrame([(1, "A", day, None)],
@@ -183,7 +183,19 @@ def test_point_in_time_shuffles_runs_once_to_their_versions(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = history.point_in_time(listings, held)
-        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
         assert [r.product_key for r in joined.collect()] == [1]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_versions_are_found_across_periods(spark):
+    """Made-up versions: one over several periods, two open ones, an empty one, and one of an older period."""
+    day = lambda n: T0 + dt.timedelta(days=n)
+    held = spark.createDataFrame(
+        [(1, "A", day(0), day(100)), (2, "A", day(90), None), (3, "A", day(95), None), (4, "A", day(95), day(95)),
+         (5, "A", day(-400), day(-300))],
+        "product_key long, asin string, valid_from timestamp_ntz, valid_upto timestamp_ntz")
+    runs = spark.createDataFrame([("A", day(n)) for n in (-350, -1, 50, 97, 100)], "asin string, run_timestamp timestamp_ntz")
+    found = sorted(((r.run_timestamp - T0).days, r.product_key or 0) for r in history.point_in_time(runs, held).collect())
+    assert found == [(-350, 5), (-1, 0), (50, 1), (97, 1), (97, 2), (97, 3), (100, 2), (100, 3)]

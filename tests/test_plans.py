@@ -101,6 +101,21 @@ def test_reporting_rows_shuffle_their_measures_once(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_unresolved_facts_are_found_without_shuffling_facts(spark):
+    """Made-up facts, of which one has all keys and the others lack the row of one, or the key itself."""
+    keys = [(1, 1), (2, 1), (1, 2), (None, 1), (1, None)]
+    row = {"date_key": 20260105, "badge_key": 5, "currency_key": 6, "snapshot_date": dt.date(2026, 1, 5)}
+    fact = session.stored(spark.createDataFrame(
+        [tuple({**row, "product_key": p, "search_key": t, "page": 1}.get(c) for c in schemas.FACT_COLUMNS) for p, t in keys],
+        schemas.FACT), "fact")
+    one = [spark.createDataFrame([(value,)], f"{key} long") for key, value in (
+        ("product_key", 1), ("search_key", 1), ("date_key", 20260105), ("badge_key", 5), ("currency_key", 6))]
+    unresolved = facts.unresolved_keys(fact, *one)
+    assert "Exchange hashpartitioning(product_key" not in plan(unresolved)
+    counts = {r.dimension: (r.fact_rows, r.unresolved_rows) for r in unresolved.collect()}
+    assert counts == {"product": (5, 2), "search_term": (5, 2), "date": (5, 0), "badge": (5, 0), "any": (5, 4), "currency": (5, 0)}
+
+
 def test_a_product_with_two_versions_in_force_gives_two_facts(spark):
     """Made-up listings: A has two open versions with one key, B a closed one, and C and a row without id have none."""
     day = dt.datetime(2026, 1, 5)
