@@ -110,6 +110,9 @@ def test_unresolved_facts_are_found_without_shuffling_facts(spark):
         schemas.FACT), "fact")
     one = [spark.createDataFrame([(value,)], f"{key} long") for key, value in (
         ("product_key", 1), ("search_key", 1), ("date_key", 20260105), ("badge_key", 5), ("currency_key", 6))]
+    star = facts.star_join(fact, *one[:4])
+    assert "Exchange hashpartitioning" not in plan(star)
+    assert [(r.product_key, r.search_key) for r in star.collect()] == [(1, 1)]
     unresolved = facts.unresolved_keys(fact, *one)
     assert "Exchange hashpartitioning(product_key" not in plan(unresolved)
     counts = {r.dimension: (r.fact_rows, r.unresolved_rows) for r in unresolved.collect()}
